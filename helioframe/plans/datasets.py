@@ -49,3 +49,27 @@ SPLIT_CTE = """r AS (
 SKY_LABEL_SQL_EXPR = """CASE WHEN k >= 0.85 THEN 'Clear' WHEN k >= 0.4 THEN 'Partly Cloudy'
   WHEN k IS NOT NULL THEN 'Overcast' END"""
 K_SQL_EXPR = "CASE WHEN clearsky_ghi > 0 AND ghi IS NOT NULL THEN ghi::DOUBLE / clearsky_ghi END"
+
+
+def quantile_sql(x: str, q: str) -> str:
+    """DuckDB aggregate expression: the linearly interpolated q-quantile of x.
+
+    Interpolates between the order statistics around position q·(n - 1) the
+    same way Spark's ``percentile`` does, so ties at rounding edges agree.
+    """
+    lst = f"list_sort(list({x}) FILTER (WHERE {x} IS NOT NULL))"
+    pos = f"(({q})::DOUBLE * (count({x}) - 1))"
+    lo = f"{lst}[floor({pos})::BIGINT + 1]"
+    hi = f"{lst}[ceil({pos})::BIGINT + 1]"
+    return (f"(CASE WHEN count({x}) = 0 THEN NULL WHEN floor({pos}) = {pos} THEN {lo} "
+            f"WHEN {lo} = {hi} THEN {lo} "
+            f"ELSE (ceil({pos}) - {pos}) * {lo} + ({pos} - floor({pos})) * {hi} END)")
+
+
+def round_sql(x: str, digits: int) -> str:
+    """DuckDB expression rounding half away from zero on the shortest decimal form of x.
+
+    Spark rounds the shortest decimal representation of a double, not its
+    binary value, so 19.455 rounds to 19.46 even when stored slightly below.
+    """
+    return f"round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 12)), {digits})::DOUBLE"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.functions.expressions import clear_sky_index, cyclical_time_columns, sky_condition
 from helioframe.operators import features as fe
 from helioframe.plans.datasets import (K_SQL_EXPR, SKY_LABEL_SQL_EXPR, SPLIT_CTE, materialize,
-                                       split_readings)
+                                       quantile_sql, split_readings)
 from helioframe.sources.tables import readings
 
 
@@ -228,7 +228,7 @@ FROM s JOIN st USING (meter_id)
 
 TERCILE_LABELS_SQL = f"""
 WITH {SPLIT_CTE}, e AS (
-  SELECT meter_id, quantile_cont(output_power, 1 / 3) AS low, quantile_cont(output_power, 2 / 3) AS high
+  SELECT meter_id, {quantile_sql('output_power', '1 / 3')} AS low, {quantile_sql('output_power', '2 / 3')} AS high
   FROM s WHERE split = 'train' GROUP BY meter_id)
 SELECT reading_id, meter_id, split, low, high,
   CASE WHEN output_power <= low THEN 'Low' WHEN output_power > high THEN 'High' ELSE 'Medium' END AS label
@@ -252,7 +252,7 @@ SELECT reading_id, meter_id, split, features, output_power AS target FROM w WHER
 
 TRAINING_DATASET_SQL = f"""
 WITH {SPLIT_CTE}, st AS (SELECT meter_id, {_STATS} FROM s WHERE split = 'train' GROUP BY meter_id),
-e AS (SELECT meter_id, quantile_cont(output_power, 1 / 3) AS low, quantile_cont(output_power, 2 / 3) AS high
+e AS (SELECT meter_id, {quantile_sql('output_power', '1 / 3')} AS low, {quantile_sql('output_power', '2 / 3')} AS high
       FROM s WHERE split = 'train' GROUP BY meter_id)
 SELECT reading_id, meter_id, split,
   {', '.join(f'({c} - {c}_m) / {c}_s AS {c}_z' for c in fe.SCALED_WEATHER)},

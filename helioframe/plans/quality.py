@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.operators import quality
+from helioframe.plans.datasets import round_sql
 from helioframe.sources.tables import (MEASUREMENTS, READING_COLUMNS, TIME_PARTS, raw_readings,
                                        readings)
 
@@ -83,8 +84,9 @@ WITH cols AS (
   FROM cols GROUP BY GROUPING SETS ((source_name, column_name), (column_name))
 )
 SELECT coalesce(source_name, '*') AS source_name, column_name, missing, rows,
-       round(100.0 * missing / rows, 4) AS pct FROM g
+       %(pct)s AS pct FROM g
 """ % {
+    "pct": round_sql('100.0 * missing / rows', 4),
     "names": ", ".join(f"'{c}'" for c in READING_COLUMNS),
     "flags": ", ".join(
         f"({c} IS NULL OR isnan({c}))" if c in MEASUREMENTS and c not in (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,12 +50,17 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep tables between runs write below it. The
-    folder must be visible to every executor, so it is never guessed.
+    Jobs that cut lineage or keep tables between runs write below it. On a
+    cluster the folder must be visible to every executor, so it is never
+    guessed there; only a local-mode session without the setting gets a
+    fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no other executors to share with.
+        path = tempfile.mkdtemp(prefix="run-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
