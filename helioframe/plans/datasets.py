@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helioframe.functions.expressions import clear_sky_index, sky_condition
 from helioframe.operators.splits import chronological_split
-from helioframe.session import run_folder
+from helioframe.session import materialize, run_folder
 from helioframe.sources.tables import readings
 
 # The split used by every model job: per meter, NULL targets dropped, the
@@ -24,17 +24,6 @@ def with_sky_label(df: DataFrame) -> DataFrame:
     return df.withColumn("k", clear_sky_index()).withColumn("label", sky_condition("k"))
 
 
-def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Writes a table below the shared folder and reads it back.
-
-    The written copy cuts the lineage: later jobs and retries after a lost
-    executor start from these files instead of recomputing the plan.
-    """
-    path = run_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 SPLIT_CTE = """r AS (
   SELECT *, make_timestamp(year, month, day, hour, minute, 0) AS ts FROM meter_readings
   WHERE output_power IS NOT NULL AND NOT isnan(output_power)
