@@ -51,7 +51,7 @@ def sky_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     scaled = fe.apply_scaler(split, fe.fit_scaler(train, NUMERIC), NUMERIC)
     encoded = fe.one_hot_wide(scaled, codes)
     names = [f"{c}_z" for c in NUMERIC] + [f"cloud_type_{c}" for c in codes]
-    keep = ["reading_id", "meter_id", "split", "pos", "ts", "label"] + names
+    keep = ["reading_id", "meter_id", "split", "pos", "cut", "ts", "label"] + names
     return materialize(spark, encoded.select(*keep), "sky_dataset"), names
 
 
@@ -200,7 +200,7 @@ def confidence_threshold_search(spark: SparkSession, data_dir: str, candidates=(
             .select("meter_id", "threshold", "balanced_accuracy", "chosen"))
 
 
-def class_weighted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores of logistic regression with and without balanced class weights, per meter."""
     from helioframe.plans.splitting import class_weights
     rows, names = sky_dataset(spark, data_dir)

@@ -508,3 +508,38 @@ SELECT t.site_id AS target_site_id, t.variable, s.mean AS source_mean, s.std AS
 FROM m t JOIN m s ON s.variable = t.variable AND s.site_id = 1 WHERE t.site_id <> 1
 """
 
+
+
+# Profile tables written by the whole profiling job, in order.
+REPORT_TABLES = ["schema_conformance", "source_summary", "column_profile", "sampling_slots",
+                 "calendar_coverage", "site_coverage", "target_summary", "time_profiles", "site_means",
+                 "index_distribution", "category_frequency", "site_crosstab", "numeric_summary",
+                 "correlation_matrix", "site_correlation", "target_scale_ratios", "regime_distribution",
+                 "autocorrelation", "distribution_histogram", "range_anomalies"]
+
+
+def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole profiling job: every profile table written as Parquet, and a listing of them.
+
+    The readings are cached once; every profile reads the same scan, since
+    Spark matches each profile's read of the table to the cached plan. The
+    canonical multi-site table (each site's longest sheet) is written first.
+    """
+    from helioframe.plans.quality import range_anomalies
+    from helioframe.session import run_folder
+    jobs = dict(globals())
+    jobs["range_anomalies"] = range_anomalies
+    cached = [readings(spark, data_dir).persist(), raw_readings(spark, data_dir).persist()]
+    folder = run_folder(spark, "profiling_report")
+    listing = []
+    try:
+        union_sites(spark, data_dir).write.parquet(f"{folder}/canonical_readings")
+        listing.append(("canonical_readings", f"{folder}/canonical_readings"))
+        for name in REPORT_TABLES:
+            jobs[name](spark, data_dir).write.parquet(f"{folder}/{name}")
+            listing.append((name, f"{folder}/{name}"))
+    finally:
+        for df in cached:
+            df.unpersist()
+    counts = [(name, path, spark.read.parquet(path).count()) for name, path in listing]
+    return spark.createDataFrame(counts, "table_name string, path string, rows bigint")

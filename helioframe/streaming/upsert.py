@@ -59,7 +59,8 @@ def _write_batch(target: str):
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                     files_per_trigger: int | None = None) -> DataFrame:
     """Readings files of a folder as a stream, typed and keyed by reading time."""
-    reader = spark.readStream.schema(RAW_READINGS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(RAW_READINGS_SCHEMA).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(folder)
