@@ -43,7 +43,9 @@ def _flat(params: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([p.ravel() for p in params])
 
 
-def _unflat(spec: NetSpec, flat: np.ndarray) -> list[np.ndarray]:
+def _unflat(spec, flat: np.ndarray) -> list[np.ndarray]:
+    if hasattr(spec, "unflat"):
+        return spec.unflat(flat)
     out, i = [], 0
     for a, b in zip(spec.sizes[:-1], spec.sizes[1:]):
         out.append(flat[i:i + a * b].reshape(a, b))
@@ -53,8 +55,11 @@ def _unflat(spec: NetSpec, flat: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, rng=None):
+def forward(spec, params: list[np.ndarray], x: np.ndarray, rng=None):
     """Activations of every layer; ReLU between layers except those listed as linear."""
+    if hasattr(spec, "unflat"):
+        out, state = spec.forward(params, x)
+        return [x, out], state
     acts, masks = [x], []
     h = x
     layers = len(spec.sizes) - 1
@@ -87,7 +92,9 @@ def _loss_grad(spec: NetSpec, out: np.ndarray, y: np.ndarray):
     return loss, p
 
 
-def backward(spec: NetSpec, params, acts, masks, grad_out):
+def backward(spec, params, acts, masks, grad_out):
+    if hasattr(spec, "unflat"):
+        return spec.backward(params, masks, grad_out)
     grads = [None] * len(params)
     g = grad_out
     layers = len(spec.sizes) - 1
@@ -134,20 +141,20 @@ def _epoch_partials(bc, spec: NetSpec, epoch: int, seed: int, frozen: dict):
                     for i in frozen.get(g, []):
                         grads[2 * i] = np.zeros_like(grads[2 * i])
                         grads[2 * i + 1] = np.zeros_like(grads[2 * i + 1])
-                    out.update(grad=_flat(grads).tolist(), fit_loss=loss, fit_n=float(fit.sum()))
+                    out.update(grad=_flat(grads), fit_loss=loss, fit_n=float(fit.sum()))
                 if (~fit).any():
                     acts, _ = forward(spec, params, x[~fit])
                     loss, _ = _loss_grad(spec, acts[-1], y[~fit])
                     out.update(val_loss=loss, val_n=float((~fit).sum()))
                 if out["grad"] is None:
-                    out["grad"] = [0.0] * len(weights[g])
+                    out["grad"] = np.zeros(len(weights[g]))
                 yield pd.DataFrame([out])
     return run
 
 
 def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
     grad = np.sum(np.stack(pdf["grad"].to_numpy()), axis=0)
-    return pd.DataFrame([{"g": pdf["g"].iloc[0], "grad": grad.tolist(), "fit_loss": pdf["fit_loss"].sum(),
+    return pd.DataFrame([{"g": pdf["g"].iloc[0], "grad": grad, "fit_loss": pdf["fit_loss"].sum(),
                           "fit_n": pdf["fit_n"].sum(), "val_loss": pdf["val_loss"].sum(),
                           "val_n": pdf["val_n"].sum()}])
 
@@ -177,12 +184,12 @@ def train(rows: DataFrame, spec: NetSpec, group: str = "g", seed: int = 42, lr:
     for epoch in range(1, max_epochs + 1):
         if not active:
             break
-        bc = spark.sparkContext.broadcast({g: weights[g].tolist() for g in active})
+        bc = spark.sparkContext.broadcast({g: weights[g] for g in active})
         frozen = frozen_layers if isinstance(frozen_layers, dict) else {g: list(frozen_layers) for g in groups}
         parts = data.mapInPandas(_epoch_partials(bc, spec, epoch, seed, frozen), _PARTIAL)
-        totals = parts.groupBy("g").applyInPandas(_sum_partials, _TOTAL).collect()
+        totals = parts.groupBy("g").applyInPandas(_sum_partials, _TOTAL).toPandas()
         bc.unpersist()
-        for t in totals:
+        for t in totals.to_dict("records"):
             g = t["g"]
             if g not in active:
                 continue
@@ -211,7 +218,7 @@ def predict(rows: DataFrame, spec: NetSpec, weights: dict, group: str, out_col:
             layer: int | None = None) -> DataFrame:
     """Adds the network output (or the activations of ``layer``) as an array column, batch by batch."""
     spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast({g: list(w) for g, w in weights.items()})
+    bc = spark.sparkContext.broadcast({g: np.asarray(w) for g, w in weights.items()})
     packed = rows.withColumn("_g", F.col(group).cast("string"))
     schema = T.StructType(packed.schema.fields + [T.StructField(out_col, T.ArrayType(T.DoubleType()))])
 
@@ -230,3 +237,73 @@ def predict(rows: DataFrame, spec: NetSpec, weights: dict, group: str, out_col:
             pdf[out_col] = outs
             yield pdf
     return packed.mapInPandas(score, schema).drop("_g")
+
+
+@dataclass
+class GruSpec:
+    """One-layer GRU over ``steps`` inputs of ``features`` values, then a linear output.
+
+    Inputs are flattened windows (steps × features, oldest first); the last
+    hidden state feeds one output unit. Gate order is reset, update, new.
+    """
+    steps: int
+    features: int
+    hidden: int = 32
+    loss: str = "mse"
+    dropout: float = 0.0
+
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        f, h = self.features, self.hidden
+        return [(f, 3 * h), (h, 3 * h), (3 * h,), (3 * h,), (h, 1), (1,)]
+
+    def init(self, seed: int, group: str) -> list[np.ndarray]:
+        rng = np.random.default_rng([seed, zlib.crc32(group.encode())])
+        bound = 1.0 / np.sqrt(self.hidden)
+        return [rng.uniform(-bound, bound, size=s) for s in self.shapes]
+
+    def unflat(self, flat: np.ndarray) -> list[np.ndarray]:
+        out, i = [], 0
+        for s in self.shapes:
+            size = int(np.prod(s))
+            out.append(flat[i:i + size].reshape(s))
+            i += size
+        return out
+
+    def forward(self, params, x: np.ndarray):
+        wx, wh, bx, bh, wo, bo = params
+        h_dim = self.hidden
+        seq = x.reshape(len(x), self.steps, self.features)
+        h = np.zeros((len(x), h_dim))
+        cache = []
+        for t in range(self.steps):
+            ax = seq[:, t] @ wx + bx
+            ah = h @ wh + bh
+            r = 1 / (1 + np.exp(-(ax[:, :h_dim] + ah[:, :h_dim])))
+            z = 1 / (1 + np.exp(-(ax[:, h_dim:2 * h_dim] + ah[:, h_dim:2 * h_dim])))
+            n = np.tanh(ax[:, 2 * h_dim:] + r * ah[:, 2 * h_dim:])
+            cache.append((seq[:, t], h, r, z, n, ah[:, 2 * h_dim:]))
+            h = (1 - z) * n + z * h
+        return h @ wo + bo, (cache, h)
+
+    def backward(self, params, state, grad_out):
+        wx, wh, bx, bh, wo, bo = params
+        cache, h_last = state
+        grads = [np.zeros_like(p) for p in params]
+        grads[4] = h_last.T @ grad_out
+        grads[5] = grad_out.sum(axis=0)
+        dh = grad_out @ wo.T
+        for x_t, h_prev, r, z, n, hn in reversed(cache):
+            dn = dh * (1 - z)
+            dz = dh * (h_prev - n)
+            dn_pre = dn * (1 - n * n)
+            dz_pre = dz * z * (1 - z)
+            dr_pre = dn_pre * hn * r * (1 - r)
+            d_ax = np.hstack([dr_pre, dz_pre, dn_pre])
+            d_ah = np.hstack([dr_pre, dz_pre, dn_pre * r])
+            grads[0] += x_t.T @ d_ax
+            grads[2] += d_ax.sum(axis=0)
+            grads[1] += h_prev.T @ d_ah
+            grads[3] += d_ah.sum(axis=0)
+            dh = dh * z + d_ah @ wh.T
+        return grads

@@ -199,3 +199,86 @@ def transfer_study(spark: SparkSession, data_dir: str, ks: Sequence[int] = (10,
     tuned = runs.filter(F.col("variant") == "fine_tuned").select("target_meter_id", "k", F.col("rmse").alias("tuned"))
     gains = fresh.join(tuned, ["target_meter_id", "k"]).withColumn("gain", F.col("few") - F.col("tuned"))
     return runs.join(gains.select("target_meter_id", "k", "gain"), ["target_meter_id", "k"], "left")
+
+
+def gru_forecast(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 42, hidden: int = 32) -> DataFrame:
+    """Recurrent forecast of the next output power from the previous twelve scaled rows, per meter.
+
+    The target is standardized on the fitting rows (the first 80% of the
+    training windows) and inverted before scoring; test windows are scored
+    beside the persistence forecast on the same rows.
+    """
+    from helioframe.plans.features import SEQUENCE_FEATURES
+    split = split_readings(spark, data_dir)
+    train = split.filter(F.col("split") == "train")
+    cols = ["temperature", "relative_humidity", "wind_speed"]
+    scaled = fe.apply_scaler(split, fe.fit_scaler(train, cols), cols)
+    scaled = fe.scale_target(scaled, fe.fit_target_scaler(train))
+    windows = fe.sequence_windows(scaled, SEQUENCE_FEATURES, k=k)
+    flat = F.flatten("features")
+    complete = F.forall(flat, lambda v: v.isNotNull())
+    rows = (windows.join(split.select("reading_id", "pos", "cut"), "reading_id")
+            .filter(complete).withColumn("x", flat))
+    rows = materialize(spark, _roles(rows), "gru_windows")
+    fit = rows.filter(F.col("role") == "fit")
+    ystats = fit.groupBy("meter_id").agg(F.avg("target").alias("_m"), F.stddev_pop("target").alias("_s")) \
+        .withColumn("_s", F.when((F.col("_s") == 0) | F.col("_s").isNull(), F.lit(1.0)).otherwise(F.col("_s")))
+    data = rows.join(ystats, "meter_id").withColumn("y", F.array((F.col("target") - F.col("_m")) / F.col("_s")))
+    spec = nn.GruSpec(steps=k, features=len(SEQUENCE_FEATURES), hidden=hidden)
+    weights, _ = nn.train(data.filter(F.col("role") != "test"), spec, "meter_id", seed)
+    preds = nn.predict(data.filter(F.col("role") == "test"), spec, weights, "meter_id")
+    preds = preds.withColumn("y_pred", F.col("out")[0] * F.col("_s") + F.col("_m"))
+    gru = regression_metrics(preds.select("meter_id", F.col("target").alias("y_true"), "y_pred"), ["meter_id"])
+    last = F.element_at(F.element_at("features", -1), -1)
+    stats = fe.fit_target_scaler(train)
+    persist = preds.join(stats, "meter_id").select(
+        "meter_id", F.col("target").alias("y_true"),
+        (last * F.col("output_power_std") + F.col("output_power_mean")).alias("y_pred"))
+    base = regression_metrics(persist, ["meter_id"]).select("meter_id", F.col("rmse").alias("persistence_rmse"))
+    return gru.join(base, "meter_id").select("meter_id", "n", "rmse", "mae", "r2", "persistence_rmse")
+
+
+def downstream_representation(spark: SparkSession, data_dir: str, seed: int = 42, pca_sizes=(2, 5),
+                              code_size: int = 5) -> DataFrame:
+    """Raw weather, principal components and autoencoder codes as inputs of a forest and ridge.
+
+    Per meter: the sky class from a random forest (balanced accuracy) and
+    output power from ridge regression (RMSE), for each representation,
+    all fitted on training rows and scored on test rows.
+    """
+    from helioframe.functions.expressions import clear_sky_index, sky_condition
+    from helioframe.plans.trees import sky_scores
+    split = lin.complete_rows(split_readings(spark, data_dir), PCA_FEATURES)
+    split = split.withColumn("label", sky_condition(clear_sky_index()))
+    train = split.filter(F.col("split") == "train")
+    scale = lin.scaling_stats(train, PCA_FEATURES, ["meter_id"])
+    comps = lin.fit_pca(train, PCA_FEATURES, ["meter_id"], scale)
+    z = F.array(*[(F.col(c) - F.col("scale_mean")[j]) / F.col("scale_std")[j] for j, c in enumerate(PCA_FEATURES)])
+    base = split.join(scale, "meter_id").withColumn("x", z).join(comps.select("meter_id", "components"), "meter_id")
+    proj = F.transform("components", lambda comp: F.aggregate(
+        F.zip_with(comp, F.col("x"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v))
+    base = materialize(spark, _roles(base.withColumn("proj", proj)).select(
+        "reading_id", "meter_id", "split", "role", "label", "output_power", "x", "proj"), "representation_rows")
+    spec = nn.NetSpec([len(PCA_FEATURES), 32, code_size, 32, len(PCA_FEATURES)], "mse", linear_layers=[1])
+    weights, _ = nn.train(base.filter(F.col("role") != "test").withColumn("y", F.col("x")), spec, "meter_id", seed)
+    coded = materialize(spark, nn.predict(base, spec, weights, "meter_id", "code", layer=2), "representation_codes")
+    reps = {"raw": ("x", len(PCA_FEATURES)), "autoencoder_%d" % code_size: ("code", code_size)}
+    for d in pca_sizes:
+        reps[f"pca_{d}"] = ("proj", d)
+    parts = []
+    for name, (col, d) in reps.items():
+        cols = [f"r{i}" for i in range(d)]
+        rows = coded.withColumns({c: F.col(col)[i] for i, c in enumerate(cols)})
+        cls = sky_scores(rows.filter(F.col("label").isNotNull()), cols, "random_forest", seed).select(
+            "meter_id", F.lit("random_forest").alias("model"), F.col("balanced_accuracy").alias("score"))
+        tr = rows.filter(F.col("split") == "train")
+        model = lin.fit_linear(tr, cols, "output_power", ["meter_id"], 1.0)
+        preds = lin.predict_linear(rows.filter(F.col("split") == "test"), model, cols, ["meter_id"])
+        reg = regression_metrics(preds.withColumnRenamed("output_power", "y_true"), ["meter_id"]).select(
+            "meter_id", F.lit("ridge").alias("model"), F.col("rmse").alias("score"))
+        parts += [cls.withColumn("representation", F.lit(name)).withColumn("metric", F.lit("balanced_accuracy")),
+                  reg.withColumn("representation", F.lit(name)).withColumn("metric", F.lit("rmse"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("meter_id", "representation", "model", "metric", "score")
