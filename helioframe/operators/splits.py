@@ -84,13 +84,13 @@ def cross_site_split(readings: DataFrame, source_site: int, target_site: int,
 def _ranked(rows: DataFrame, group: Sequence[str], seed, row_id: str) -> DataFrame:
     """Rank rows inside each group by their seeded key, ties by row id.
 
-    The window partitions by the group and the first hex digit of the key,
-    so a big group is spread over 16 tasks; the per-bucket counts are then
-    prefix-summed to give the exact rank inside the group.
+    The window partitions by the group and the top 16 bits of the key, so
+    a big group is spread over up to 65536 tasks; the small per-bucket count
+    table is then prefix-summed to give the exact rank inside the group.
     """
     group = list(group)
     keyed = (rows.withColumn("_h", sample_key(seed, row_id))
-                 .withColumn("_b", F.shiftright(F.col("_h"), 56)))
+                 .withColumn("_b", F.shiftright(F.col("_h"), 44)))
     w = Window.partitionBy(*group, "_b").orderBy("_h", row_id)
     keyed = keyed.withColumn("_r", F.row_number().over(w))
     counts = keyed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
