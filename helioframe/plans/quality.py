@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from helioframe.operators import quality
 from helioframe.plans.datasets import round_sql
+from helioframe.session import materialize
 from helioframe.sources.tables import (MEASUREMENTS, READING_COLUMNS, TIME_PARTS, raw_readings,
                                        readings)
 
@@ -58,11 +59,16 @@ def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_with_report(spark: SparkSession, data_dir: str, strategy: str = "interpolate",
                       drop_duplicates: bool = False) -> DataFrame:
-    """Report of the per-meter target repair: rows, missing values and duplicates."""
+    """Repairs the target per meter, writes the repaired readings and returns the per-meter report.
+
+    The repaired table lands below the shared folder, so later jobs can
+    start from it; the report counts rows, missing values and duplicates.
+    """
     rows = readings(spark, data_dir)
     other = [c for c in READING_COLUMNS if c != "output_power"]
-    _, report = quality.clean_with_report(rows, MEASURED, other, strategy=strategy,
-                                          drop_duplicates=drop_duplicates)
+    repaired, report = quality.clean_with_report(rows, MEASURED, other, strategy=strategy,
+                                                 drop_duplicates=drop_duplicates)
+    materialize(spark, repaired, "repaired_readings")
     return report
 
 
