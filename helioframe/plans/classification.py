@@ -68,10 +68,13 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def self_train(spark: SparkSession, labeled: DataFrame, pool: DataFrame, names: Sequence[str],
-               group: str, threshold: float = 0.9, max_rounds: int = 5, cap: int | None = None
+               group: str, threshold: float | str = 0.9, max_rounds: int = 5, cap: int | None = None
                ) -> tuple[dict, DataFrame, DataFrame]:
     """Grows each group's labelled rows with confident pseudo-labels, refitting each round.
 
+    ``threshold`` is one confidence level for all groups, or the name of a
+    pool column holding each group's own level.
+
     Returns (final state, labelled rows with ``pseudo_round``, per-round log).
     A group stops when its pool is empty or a round adds nothing; every
     round's tables are written below the shared folder, which cuts lineage.
@@ -82,7 +85,8 @@ def self_train(spark: SparkSession, labeled: DataFrame, pool: DataFrame, names:
     for rnd in range(1, max_rounds + 1):
         scored = logistic.predict_proba(pool, state, names, SKY_CLASSES, group)
         conf = F.greatest(*[F.col(f"p_{i}") for i in range(len(SKY_CLASSES))])
-        picked = scored.withColumn("confidence", conf).filter(F.col("confidence") >= threshold)
+        level = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
+        picked = scored.withColumn("confidence", conf).filter(F.col("confidence") >= level)
         if cap is not None:
             w = Window.partitionBy(group).orderBy(F.col("confidence").desc(), "reading_id")
             picked = picked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= cap).drop("_r")
@@ -184,15 +188,14 @@ def confidence_threshold_search(spark: SparkSession, data_dir: str, candidates=(
     inner = stratified_subset(labeled.withColumn("split", F.lit("train")), 1.0 - val_frac, 42)
     fit = inner.filter("labeled").drop("labeled")
     hold = labeled.join(fit.select("reading_id"), "reading_id", "left_anti")
-    results = []
-    for c in candidates:
-        tag = F.concat_ws(":", F.col("meter_id").cast("string"), F.lit(str(c)))
-        state, _, _ = self_train(spark, fit.withColumn("cell", tag), pool.withColumn("cell", tag), names, "cell", c)
-        scores = _test_scores(spark, hold.withColumn("cell", tag), state, names, "cell", "cell")
-        results.append(scores.withColumn("threshold", F.lit(c)))
-    table_ = results[0]
-    for part in results[1:]:
-        table_ = table_.unionByName(part)
+    levels = F.explode(F.array(*[F.lit(float(c)) for c in candidates]))
+    tag = F.concat_ws(":", F.col("meter_id").cast("string"), F.col("threshold").cast("string"))
+    fit_cells = fit.withColumn("threshold", levels).withColumn("cell", tag)
+    pool_cells = pool.withColumn("threshold", levels).withColumn("cell", tag)
+    state, _, _ = self_train(spark, fit_cells, pool_cells, names, "cell", "threshold")
+    hold_cells = hold.withColumn("threshold", levels).withColumn("cell", tag)
+    table_ = _test_scores(spark, hold_cells, state, names, "cell", "cell").withColumn(
+        "threshold", F.split("cell", ":")[1].cast("double"))
     table_ = table_.withColumn("meter_id", F.split("cell", ":")[0].cast("long"))
     w = Window.partitionBy("meter_id").orderBy(F.col("balanced_accuracy").desc_nulls_last(), "threshold")
     return (table_.withColumn("_r", F.row_number().over(w))
