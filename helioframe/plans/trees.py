@@ -33,6 +33,9 @@ POWER_NUMERIC = [c for c in fe.TASK_FEATURES["power"] if c != "cloud_type"]
 SEEDS = (42, 123, 2026)
 # MLlib trees stop at depth 30; deeper trees are not supported.
 MAX_DEPTH = 30
+# Deep trees grow faster when each pass over the rows may split more nodes
+# and rows remember their node instead of walking every tree again.
+GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 def power_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -54,32 +57,32 @@ def _assembled(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def regressor(kind: str, seed: int, **params):
     if kind == "decision_tree":
-        return DecisionTreeRegressor(labelCol="output_power", maxDepth=params.get("depth", MAX_DEPTH),
+        return DecisionTreeRegressor(labelCol="output_power", **GROWTH, maxDepth=params.get("depth", MAX_DEPTH),
                                      minInstancesPerNode=params.get("leaf", 1), seed=seed)
     if kind == "random_forest":
-        return RandomForestRegressor(labelCol="output_power", numTrees=params.get("trees", 100),
+        return RandomForestRegressor(labelCol="output_power", **GROWTH, numTrees=params.get("trees", 100),
                                      maxDepth=params.get("depth", MAX_DEPTH),
                                      minInstancesPerNode=params.get("leaf", 1),
                                      featureSubsetStrategy="all", seed=seed)
     if kind == "gradient_boosting":
-        return GBTRegressor(labelCol="output_power", maxIter=params.get("stages", 100),
+        return GBTRegressor(labelCol="output_power", **GROWTH, maxIter=params.get("stages", 100),
                             stepSize=params.get("rate", 0.1), maxDepth=params.get("depth", 3), seed=seed)
     raise ValueError(f"unknown regressor {kind!r}")
 
 
 def classifier(kind: str, seed: int, **params):
     if kind == "decision_tree":
-        return DecisionTreeClassifier(labelCol="y", maxDepth=params.get("depth", MAX_DEPTH),
+        return DecisionTreeClassifier(labelCol="y", **GROWTH, maxDepth=params.get("depth", MAX_DEPTH),
                                       minInstancesPerNode=params.get("leaf", 1), seed=seed)
     if kind == "random_forest":
-        return RandomForestClassifier(labelCol="y", numTrees=params.get("trees", 200),
+        return RandomForestClassifier(labelCol="y", **GROWTH, numTrees=params.get("trees", 200),
                                       maxDepth=params.get("depth", MAX_DEPTH),
                                       minInstancesPerNode=params.get("leaf", 1),
                                       featureSubsetStrategy="sqrt", seed=seed)
     if kind == "gradient_boosting":
         # MLlib boosts binary trees only, so three classes take one-vs-rest.
         return OneVsRest(labelCol="y", classifier=GBTClassifier(
-            maxIter=params.get("stages", 100), stepSize=params.get("rate", 0.1),
+            **GROWTH, maxIter=params.get("stages", 100), stepSize=params.get("rate", 0.1),
             maxDepth=params.get("depth", 3), seed=seed))
     raise ValueError(f"unknown classifier {kind!r}")
 
