@@ -33,9 +33,9 @@ POWER_NUMERIC = [c for c in fe.TASK_FEATURES["power"] if c != "cloud_type"]
 SEEDS = (42, 123, 2026)
 # MLlib trees stop at depth 30; deeper trees are not supported.
 MAX_DEPTH = 30
-# Deep trees grow faster when each pass over the rows may split more nodes
-# and rows remember their node instead of walking every tree again.
-GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+# Deep trees grow faster when rows remember their node instead of walking
+# every tree again at each level.
+GROWTH = {"cacheNodeIds": True}
 
 
 def power_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
