@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from helioframe.session import ship_package
+
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
@@ -86,6 +88,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str, group: Seq
     ``scale_mean`` and ``scale_std`` arrays; by default they come from the
     fitting rows themselves. alpha = 0 is ordinary least squares.
     """
+    ship_package(rows.sparkSession)
     group = list(group)
     features = list(features)
     stats = moment_stats(rows, features, target, group)
@@ -133,6 +136,7 @@ def fit_pca(rows: DataFrame, features: Sequence[str], group: Sequence[str], scal
 
     Each component is signed so its largest-magnitude loading is positive.
     """
+    ship_package(rows.sparkSession)
     group = list(group)
     features = list(features)
     stats = moment_stats(rows.withColumn("_one", F.lit(0.0)), features, "_one", group)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from helioframe.session import ship_package
+
 
 @dataclass
 class NetSpec:
@@ -171,6 +173,7 @@ def train(rows: DataFrame, spec: NetSpec, group: str = "g", seed: int = 42, lr:
     group and the loss history (group, epoch, fit and val loss).
     """
     spark = rows.sparkSession
+    ship_package(spark)
     data = rows.select(F.col(group).cast("string").alias("g"), "x", "y", "role").persist()
     groups = [r[0] for r in data.select("g").distinct().collect()]
     weights = {g: (np.asarray(start[g]) if start and g in start else _flat(spec.init(seed, g))) for g in groups}
@@ -218,6 +221,7 @@ def predict(rows: DataFrame, spec: NetSpec, weights: dict, group: str, out_col:
             layer: int | None = None) -> DataFrame:
     """Adds the network output (or the activations of ``layer``) as an array column, batch by batch."""
     spark = rows.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast({g: np.asarray(w) for g, w in weights.items()})
     packed = rows.withColumn("_g", F.col(group).cast("string"))
     schema = T.StructType(packed.schema.fields + [T.StructField(out_col, T.ArrayType(T.DoubleType()))])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +82,30 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers, once per application.
+
+    Grouped pandas functions refer to their code by module name, so every
+    executor must be able to import ``helioframe``. The package is zipped on
+    the driver and handed to ``addPyFile``, which serves it to executors the
+    way ``--py-files`` does.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import helioframe
+    package = os.path.dirname(os.path.abspath(helioframe.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="helioframe-code-"), "helioframe.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
