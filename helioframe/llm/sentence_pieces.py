@@ -22,7 +22,6 @@ from helioframe.llm.tables import read_table
 from helioframe.session import ship_package
 
 SPACE = "▁"
-_CACHED_WORDS = 300_000
 
 
 class CharacterMap:
@@ -72,32 +71,9 @@ class PieceEncoder:
                        and not spec.trainer_spec.treat_whitespace_as_suffix)
         if not (rules.escape_whitespaces and self._prefix) or spec.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError(f"{path}: only models that mark spaces in front of words are supported")
-        # No piece spans the start of a word, so words are encoded one by one and remembered.
-        self._by_word = self._plain and not any(SPACE in p.piece.lstrip(SPACE) for p in spec.pieces)
         single = sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE
         self._sizes = np.array([1 if p.type == single else len(p.piece.encode()) for p in spec.pieces])
         self._source_sizes = np.array([1 if p.type == single else len(p.piece.replace(SPACE, " ").encode()) for p in spec.pieces])
-        self._known: dict[str, tuple[bytes, str]] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) + len(words) > _CACHED_WORDS:
-            self._known.clear()
-        for word, ids in zip(words, self.processor.encode(words, num_threads=1)):
-            self._known[word] = np.array(ids, "<i4").tobytes(), ",".join(map(str, ids))
-
-    def encode(self, value: str) -> tuple[np.ndarray, str]:
-        """Ids of a text, as an array and as decimals joined by commas."""
-        words = value.split(" ")
-        if not self._by_word or "" in words or SPACE in value:
-            ids = self.processor.encode(value, num_threads=1)
-            return np.array(ids, "i4"), ",".join(map(str, ids))
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if new:
-            self._learn(new)
-            if not all(w in self._known for w in words):
-                self._learn([*dict.fromkeys(words)])
-        found = [self._known[w] for w in words]
-        return np.frombuffer(b"".join([f[0] for f in found]), "i4"), ",".join([f[1] for f in found])
 
     def aligned(self, value: str) -> tuple[bytes, np.ndarray]:
         """The normalised text with spaces marked, and the source byte at which each of its bytes begins.
@@ -124,8 +100,9 @@ class PieceEncoder:
             out, places = [mark, *out], [places[0], *places]
         return b"".join(out), np.append(np.repeat(np.array(places, "i8"), [len(b) for b in out]), at)
 
-    def ends(self, value: str, ids: np.ndarray) -> np.ndarray:
+    def ends(self, value: str, ids: list[int]) -> np.ndarray:
         """The source byte after every piece; a piece begins where the one before it ends."""
+        ids = np.array(ids, "i8")
         if self._plain and SPACE not in value and self.processor.unk_id() not in ids:
             return np.maximum(np.cumsum(self._source_sizes[ids]) - 1, 0)
         normal, places = self.aligned(value)
@@ -139,15 +116,16 @@ class PieceEncoder:
 def _encoded_rows(model: str, digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
+        decimals = [*map(str, range(encoder.processor.vocab_size()))]
         for batch in batches:
             for part in text.slices(batch):
                 rows = []
                 for value in part.column("text"):
                     value = value.as_py() or ""
-                    ids, listed = encoder.encode(value)
-                    ends, decoded = encoder.ends(value, ids), encoder.processor.decode(ids.tolist())
+                    ids = encoder.processor.encode(value)
+                    ends, decoded = encoder.ends(value, ids), encoder.processor.decode(ids)
                     if digests:
-                        rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(),
+                        rows.append((len(ids), hashlib.sha256(",".join(map(decimals.__getitem__, ids)).encode()).hexdigest(),
                                      hashlib.sha256(decoded.encode()).hexdigest(), zlib.crc32(ends.astype("<i8").tobytes())))
                     else:
                         rows.append((ids, ends, decoded))
