@@ -19,8 +19,8 @@ from helioframe.llm import text
 from helioframe.llm.tables import join_small, read_table
 from helioframe.session import materialize, ship_package
 
-SAMPLE_ROWS = 12_000
-FEATURES = 1_024
+SAMPLE_ROWS = 8_000
+FEATURES = 512
 BUCKETS = 1 << 20
 _SIZES = (4, 5)
 _LOWER = np.arange(256, dtype="u8")
@@ -54,11 +54,13 @@ def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     return found >> 20, found & (BUCKETS - 1)
 
 
-def fit_model(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fits the classifier to (row, bucket) pairs and one label per row."""
+def fit_model(parts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
+    """Fits the classifier to parts of (row, bucket) pairs and one label per row."""
     n, positive = len(toxic), toxic.sum()
-    with_label = np.bincount(buckets[toxic[rows] == 1], minlength=BUCKETS)
-    total = np.bincount(buckets, minlength=BUCKETS)
+    with_label, total = np.zeros(BUCKETS, "i8"), np.zeros(BUCKETS, "i8")
+    for rows, buckets in parts:
+        with_label += np.bincount(buckets[toxic[rows] == 1], minlength=BUCKETS)
+        total += np.bincount(buckets, minlength=BUCKETS)
     rate, other = (with_label + 1) / (positive + 2), (total - with_label + 1) / (n - positive + 2)
     spread = (total + 1) / (n + 2)
     score = np.abs(rate - other) / np.sqrt(spread * (1 - spread) + 1e-12)
@@ -70,8 +72,9 @@ def fit_model(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> Toxic
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen) + 1))
     x[:, -1] = 1
-    keep = column[buckets] >= 0
-    x[rows[keep], column[buckets[keep]]] = ratio[column[buckets[keep]]]
+    for rows, buckets in parts:
+        keep = column[buckets] >= 0
+        x[rows[keep], column[buckets[keep]]] = ratio[column[buckets[keep]]]
     penalty = np.ones(len(chosen) + 1)
     penalty[-1] = 1e-3
     w = np.zeros(len(chosen) + 1)
@@ -86,14 +89,13 @@ def fit_model(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> Toxic
 
 
 def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, buckets, toxic = [], [], []
+    parts, toxic = [], []
     for batch in batches:
         for part in text.slices(batch):
             row, bucket = _grams(part.column("text"))
-            rows.append((row + len(toxic)).astype("i4"))
-            buckets.append(bucket.astype("i4"))
+            parts.append(((row + len(toxic)).astype("i4"), bucket.astype("i4")))
             toxic += part.column("toxic").to_pylist()
-    model = fit_model(np.concatenate([*rows, np.zeros(0, "i4")]), np.concatenate([*buckets, np.zeros(0, "i4")]), np.array(toxic, "i8"))
+    model = fit_model(parts, np.array(toxic, "i8"))
     yield pa.RecordBatch.from_arrays([pa.array([model.buckets.tolist()], pa.list_(pa.int64())), pa.array(
         [model.weights.tolist()], pa.list_(pa.float64())), pa.array([model.intercept])], ["buckets", "weights", "intercept"])
 
