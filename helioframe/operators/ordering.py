@@ -20,7 +20,8 @@ ORDER = ("ts", "reading_id")
 
 
 def _block(ts: str = "ts"):
-    return F.to_date(F.col(ts))
+    """The row's day; rows whose date parts form no valid time share a block after all others."""
+    return F.coalesce(F.to_date(F.col(ts)), F.lit("9999-12-31").cast("date"))
 
 
 def series_positions(df: DataFrame, series: Sequence[str] = SERIES, order: Sequence[str] = ORDER,

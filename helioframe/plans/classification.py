@@ -39,11 +39,15 @@ def cloud_codes_seen(train: DataFrame) -> list[int]:
     return sorted(codes)
 
 
-def sky_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Split, labelled, scaled and encoded rows of the sky task; returns (rows, feature names)."""
+def sky_dataset(spark: SparkSession, data_dir: str, labelled: bool = True) -> tuple[DataFrame, list[str]]:
+    """Split, scaled and encoded rows of the sky task; returns (rows, feature names).
+
+    Rows with a missing feature are left out, and with ``labelled`` those without a class.
+    """
     split = with_sky_label(split_readings(spark, data_dir)).withColumns(
         {c: v for c, v in fe.cyclical_time_columns().items()})
-    split = split.filter(F.col("label").isNotNull())
+    if labelled:
+        split = split.filter(F.col("label").isNotNull())
     for c in NUMERIC + ["cloud_type"]:
         split = split.filter(F.col(c).isNotNull())
     train = split.filter(F.col("split") == "train")
@@ -268,16 +272,22 @@ def spread_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame, alpha
 
 
 def label_spreading(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Sky labels spread from a stratified 10% draw over each meter's 7-neighbour graph."""
+    """Sky labels spread from a stratified 10% draw over each meter's 7-neighbour graph.
+
+    The draw is made before anything else, so it equals that of the
+    stratified subset. Training rows without a class take part in the graph;
+    rows with a missing feature have no place in it and keep only a drawn label.
+    """
     from helioframe.operators.neighbours import knn_graph
-    rows, _ = sky_dataset(spark, data_dir)
-    train = rows.filter(F.col("split") == "train")
-    drawn = stratified_subset(train, fraction, seed)
+    every = with_sky_label(split_readings(spark, data_dir).filter(F.col("split") == "train"))
+    drawn = materialize(spark, stratified_subset(every, fraction, seed).filter("labeled").select("reading_id", "label"), "drawn_labels")
+    rows, _ = sky_dataset(spark, data_dir, labelled=False)
+    train = rows.filter(F.col("split") == "train").drop("label")
     numeric = [f"{c}_z" for c in NUMERIC]
     points = train.select("meter_id", "reading_id", F.array(*[F.col(c) for c in numeric]).alias("v"))
     dims = [numeric.index(c) for c in ("temperature_z", "relative_humidity_z", "pressure_z")]
     edges = knn_graph(points, "meter_id", "reading_id", "v", 7, grid_dims=dims)
-    seeds = drawn.select(F.col("reading_id").alias("id"), "label")
+    seeds = every.select("reading_id").join(drawn, "reading_id", "left").withColumnRenamed("reading_id", "id")
     spread = spread_labels(spark, edges, seeds)
-    return (train.select("reading_id", "meter_id").join(spread.withColumnRenamed("id", "reading_id"), "reading_id", "left")
+    return (every.select("reading_id", "meter_id").join(spread.withColumnRenamed("id", "reading_id"), "reading_id", "left")
             .select("reading_id", "meter_id", "label"))

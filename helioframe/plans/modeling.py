@@ -119,8 +119,7 @@ def cross_site_zero_shot(spark: SparkSession, data_dir: str, source: int | None
     return scored.groupBy(F.col("meter_id").alias("target_meter_id")).agg(
         F.count(F.lit(1)).alias("n"), sq(F.col("p")).alias("rmse_zero_shot"),
         sq(F.col("train_mean")).alias("rmse_target_mean"),
-        F.when(F.first("source_mean") != 0,
-               sq(F.col("p") * F.col("train_mean") / F.col("source_mean"))).alias("rmse_rescaled"))
+        sq(F.col("p") * F.col("train_mean") / F.nullif("source_mean", F.lit(0.0))).alias("rmse_rescaled"))
 
 
 def constant_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

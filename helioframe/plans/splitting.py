@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.operators import splits as sp
 from helioframe.plans.datasets import (K_SQL_EXPR, SKY_LABEL_SQL_EXPR, SPLIT_CTE, split_readings,
                                        with_sky_label)
+from helioframe.session import run_folder
 from helioframe.sources.tables import readings
 
 
@@ -49,9 +50,14 @@ def labeled_subset(spark: SparkSession, data_dir: str, fraction: float = 0.1, se
 
 
 def few_shot_sample(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
-    """Exactly k seeded training rows per meter; meters with fewer rows give none."""
+    """Exactly k seeded training rows per meter.
+
+    Meters with fewer rows give none; they are listed, with what they have,
+    in a table below the shared folder.
+    """
     train = split_readings(spark, data_dir).filter(F.col("split") == "train")
-    sample, _ = sp.few_shot_sample(train, k, seed)
+    sample, shortfall = sp.few_shot_sample(train, k, seed)
+    shortfall.write.parquet(run_folder(spark, "few_shot_shortfall"))
     return sample.select("reading_id", "meter_id", "output_power")
 
 

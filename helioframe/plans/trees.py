@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -36,6 +36,10 @@ MAX_DEPTH = 30
 # Deep trees grow faster when rows remember their node instead of walking
 # every tree again at each level.
 GROWTH = {"cacheNodeIds": True}
+# Rows that each tree of a forest is fitted on, on average. Different trees draw
+# different rows, so a forest still learns from all of them, while the size of
+# its unpruned trees does not follow the table.
+TREE_ROWS = 1_500
 
 
 def power_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -87,6 +91,13 @@ def classifier(kind: str, seed: int, **params):
     raise ValueError(f"unknown classifier {kind!r}")
 
 
+def _fit(estimator, train: DataFrame):
+    """Fits an estimator; trees of a forest each draw about TREE_ROWS of the training rows."""
+    if isinstance(estimator, (RandomForestClassifier, RandomForestRegressor)):
+        estimator = estimator.setSubsamplingRate(min(1.0, TREE_ROWS / max(train.count(), 1)))
+    return estimator.fit(train)
+
+
 def _label_index(rows: DataFrame) -> DataFrame:
     idx = F.create_map(*[x for i, c in enumerate(SKY_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
     return rows.withColumn("y", idx[F.col("label")])
@@ -99,7 +110,7 @@ def _class_name(col: str = "prediction"):
 def power_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> DataFrame:
     """Per meter test RMSE, MAE and R² of one pooled regressor."""
     data = _assembled(rows, names)
-    model = regressor(kind, seed, **params).fit(data.filter(F.col("split") == "train"))
+    model = _fit(regressor(kind, seed, **params), data.filter(F.col("split") == "train"))
     preds = model.transform(data.filter(F.col("split") == "test"))
     return regression_metrics(preds.select("meter_id", F.col("output_power").alias("y_true"),
                                            F.col("prediction").alias("y_pred")), ["meter_id"])
@@ -108,7 +119,7 @@ def power_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> Data
 def sky_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> DataFrame:
     """Per meter test accuracy, balanced accuracy and macro F1 of one pooled classifier."""
     data = _assembled(_label_index(rows), names)
-    model = classifier(kind, seed, **params).fit(data.filter(F.col("split") == "train"))
+    model = _fit(classifier(kind, seed, **params), data.filter(F.col("split") == "train"))
     preds = model.transform(data.filter(F.col("split") == "test"))
     return classification_metrics(preds.select("meter_id", F.col("label").alias("true_label"),
                                                _class_name().alias("pred_label")), ["meter_id"])
@@ -273,8 +284,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("best_model").count().orderBy(F.col("count").desc(), "best_model").limit(1).collect())
     name = winners[0]["best_model"] if winners else "random_forest"
     kind = name if name in ("decision_tree", "random_forest", "gradient_boosting") else "random_forest"
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), regressor(kind, 42)])
-    fitted = pipeline.fit(rows.filter(F.col("split") == "train"))
+    train = _assembled(rows.filter(F.col("split") == "train"), names)
+    fitted = PipelineModel([VectorAssembler(inputCols=names, outputCol="features"), _fit(regressor(kind, 42), train)])
     path = run_folder(spark, "saved_models")
     fitted.write().save(path)
     loaded = PipelineModel.load(path)

@@ -78,8 +78,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with at least one data file (none starts with _ or .)."""
     if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in files)
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    if not _has_data(spark, path):
         return None
     return spark.read.parquet(path).schema
 
@@ -87,6 +96,7 @@ def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 def append_results(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Validates and appends result rows; returns the rows exactly as stored.
 
+    A folder without data files, as a stopped writer leaves it, is a new log.
     Fails when the stored log has other columns than the 13 of the schema,
     or when any row has a NULL or NaN score.
     """

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from helioframe.functions.expressions import local_ts, nan_to_null
 from helioframe.session import run_folder
 from helioframe.sources.ingest import RAW_READINGS_SCHEMA
+from helioframe.sources.results_log import path_exists
 from helioframe.sources.tables import DOUBLE_MEASUREMENTS
 
 KEY = ["meter_id", "ts"]
 KEPT = ["reading_id", "source_name", "site_id", "ghi", "output_power"]
+CURRENT_SCHEMA = ("meter_id long, ts timestamp, reading_id long, source_name string, site_id long, ghi long, "
+                  "output_power double, n_copies long, last_ingested_at timestamp")
 FIRST_DELIVERED = ["ingested_at", "reading_id"]
 
 
@@ -45,6 +48,8 @@ def partial_merge(rows: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: all committed batch outputs reduced once more."""
+    if not path_exists(spark, f"{target}/batches"):
+        return spark.createDataFrame([], CURRENT_SCHEMA)
     merged = partial_merge(spark.read.parquet(f"{target}/batches"))
     return merged.select("meter_id", "ts", "reading_id", "source_name", "site_id", "ghi", "output_power",
                          "n_copies", "last_ingested_at")
@@ -56,14 +61,12 @@ def _write_batch(target: str):
     return write
 
 
-def readings_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Readings files of a folder as a stream, typed and keyed by reading time."""
-    reader = (spark.readStream.schema(RAW_READINGS_SCHEMA).option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+def readings_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Readings of a file, or of all files of a folder, as a stream, typed and keyed by reading time."""
+    reader = spark.readStream.schema(RAW_READINGS_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(folder)
+    rows = reader.parquet(path)
     return rows.withColumns({c: nan_to_null(c) for c in DOUBLE_MEASUREMENTS}).withColumn("ts", local_ts())
 
 
@@ -82,7 +85,7 @@ def run_upsert(spark: SparkSession, stream: DataFrame, target: str) -> DataFrame
 
 def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the readings table, read as a stream, into a fresh current table."""
-    stream = readings_stream(spark, data_dir, "meter_readings.parquet")
+    stream = readings_stream(spark, f"{data_dir}/meter_readings.parquet")
     return run_upsert(spark, stream, run_folder(spark, "readings_current"))
 
 

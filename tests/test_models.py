@@ -158,7 +158,7 @@ def test_streaming_merge_survives_a_stop(spark, tmp_path):
     os.makedirs(src)
     files[0].coalesce(1).write.parquet(f"{src}/part0")
     target = str(tmp_path / "current")
-    stream = lambda: upsert.readings_stream(spark, src, "*.parquet", files_per_trigger=1)
+    stream = lambda: upsert.readings_stream(spark, src, files_per_trigger=1)
     upsert.run_upsert(spark, stream().filter(F.lit(True)), target)
     for i in (1, 2):
         files[i].coalesce(1).write.parquet(f"{src}/part{i}")

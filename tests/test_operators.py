@@ -254,3 +254,26 @@ def test_leaderboard_direction(spark):
     assert [r.experiment_id for r in top_results(log, "balanced_accuracy").collect()] == ["b", "c", "a"]
     with pytest.raises(ValueError):
         top_results(log, "bogus")
+
+
+def test_results_log_starts_in_an_empty_folder(spark, tmp_path):
+    from helioframe.sources import results_log as rl
+    folder = tmp_path / "log"
+    folder.mkdir()
+    row = {"problem": "problem2", "model": "ridge", "dataset": "x_6yr", "source_city": "x", "seed": 42, "metric": "rmse", "score": 1.0}
+    assert rl.append_results(spark, rl.records_frame(spark, [row]), str(folder)).count() == 1
+    assert rl.read_log(spark, str(folder)).count() == 1
+
+
+def test_positions_keep_rows_without_a_valid_time(spark):
+    from helioframe.operators.ordering import series_positions
+    rows = spark.createDataFrame([(1, 1, "2020-01-01 10:00:00"), (1, 2, None)], "meter_id long, reading_id long, ts string")
+    got = series_positions(rows.withColumn("ts", rows["ts"].cast("timestamp"))).orderBy("pos").collect()
+    assert [(r["reading_id"], r["pos"], r["series_n"]) for r in got] == [(1, 1, 2), (2, 2, 2)]
+
+
+def test_upsert_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    from helioframe.streaming.upsert import readings_upsert
+    stored = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    stored.repartition(3).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    assert readings_upsert(spark, str(tmp_path)).count() == readings_upsert(spark, small_dir).count() > 0
