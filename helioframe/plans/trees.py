@@ -171,7 +171,7 @@ def _unit_scale(rows: DataFrame, names) -> DataFrame:
 def model_sweep(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Every power model and seed on each meter's split, scored and appended to the results log.
 
-    Deterministic models run once; trees and forests once per seed.
+    Models without a random part run once, forests once per seed.
     """
     rows, names = power_dataset(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
@@ -182,12 +182,11 @@ def model_sweep(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS
              _linear_scores(rows, names, 0.0).withColumns({"model": F.lit("linear_regression"),
                                                            "seed": F.lit(seeds[0])}),
              _linear_scores(rows, names, 1.0).withColumns({"model": F.lit("ridge"), "seed": F.lit(seeds[0])}),
-             power_scores(rows, names, "gradient_boosting", seeds[0]).withColumns(
-                 {"model": F.lit("gradient_boosting"), "seed": F.lit(seeds[0])})]
+             *(power_scores(rows, names, kind, seeds[0]).withColumns({"model": F.lit(kind), "seed": F.lit(seeds[0])})
+               for kind in ("decision_tree", "gradient_boosting"))]
     for seed in seeds:
-        for kind in ("decision_tree", "random_forest"):
-            parts.append(power_scores(rows, names, kind, seed).withColumns(
-                {"model": F.lit(kind), "seed": F.lit(seed)}))
+        parts.append(power_scores(rows, names, "random_forest", seed).withColumns(
+            {"model": F.lit("random_forest"), "seed": F.lit(seed)}))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
