@@ -19,7 +19,7 @@ from helioframe.llm import text
 from helioframe.llm.tables import join_small, read_table
 from helioframe.session import materialize, ship_package
 
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 6_000
 FEATURES = 512
 BUCKETS = 1 << 20
 _SIZES = (4, 5)
@@ -55,12 +55,14 @@ def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
 
 
 def fit_model(parts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
-    """Fits the classifier to parts of (row, bucket) pairs and one label per row."""
+    """Fits the classifier to parts of (number of buckets of each row, all buckets) and one label per row."""
     n, positive = len(toxic), toxic.sum()
-    with_label, total = np.zeros(BUCKETS, "i8"), np.zeros(BUCKETS, "i8")
-    for rows, buckets in parts:
-        with_label += np.bincount(buckets[toxic[rows] == 1], minlength=BUCKETS)
+    with_label, total, row = np.zeros(BUCKETS, "i8"), np.zeros(BUCKETS, "i8"), 0
+    for sizes, buckets in parts:
+        marked = np.repeat(toxic[row:row + len(sizes)] == 1, sizes)
+        with_label += np.bincount(buckets[marked], minlength=BUCKETS)
         total += np.bincount(buckets, minlength=BUCKETS)
+        row += len(sizes)
     rate, other = (with_label + 1) / (positive + 2), (total - with_label + 1) / (n - positive + 2)
     spread = (total + 1) / (n + 2)
     score = np.abs(rate - other) / np.sqrt(spread * (1 - spread) + 1e-12)
@@ -72,9 +74,12 @@ def fit_model(parts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) ->
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen) + 1))
     x[:, -1] = 1
-    for rows, buckets in parts:
-        keep = column[buckets] >= 0
-        x[rows[keep], column[buckets[keep]]] = ratio[column[buckets[keep]]]
+    row = 0
+    for sizes, buckets in parts:
+        at = np.flatnonzero(column[buckets] >= 0)
+        found = column[buckets[at]]
+        x[row + np.searchsorted(np.cumsum(sizes), at, "right"), found] = ratio[found]
+        row += len(sizes)
     penalty = np.ones(len(chosen) + 1)
     penalty[-1] = 1e-3
     w = np.zeros(len(chosen) + 1)
@@ -93,7 +98,7 @@ def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text.slices(batch):
             row, bucket = _grams(part.column("text"))
-            parts.append(((row + len(toxic)).astype("i4"), bucket.astype("i4")))
+            parts.append((np.bincount(row, minlength=part.num_rows), bucket.astype("i4")))
             toxic += part.column("toxic").to_pylist()
     model = fit_model(parts, np.array(toxic, "i8"))
     yield pa.RecordBatch.from_arrays([pa.array([model.buckets.tolist()], pa.list_(pa.int64())), pa.array(
@@ -113,7 +118,7 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, samp
     labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     labels = materialize(spark, labels.dropDuplicates(["doc_id"]), "label-sample")
     texts = join_small(docs.select("doc_id", "text"), labels, "doc_id", "inner").filter("text is not null")
-    fitted = texts.select("text", "toxic").coalesce(1).mapInArrow(
+    fitted = texts.select("text", "toxic").repartition(1).mapInArrow(
         _fit_task, "buckets array<long>, weights array<double>, intercept double").collect()
     if not fitted:
         return ToxicityModel(np.zeros(0, "i8"), np.zeros(0), 0.0)
