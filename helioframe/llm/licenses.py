@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.llm import text
-from helioframe.llm.tables import read_table
-from helioframe.session import ship_package
+from helioframe.llm.tables import read_table, ready_workers
 
 #: Notices by which texts and programs commonly state their licence.
 NOTICES = {
@@ -127,7 +126,7 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str]
     notice of fewer than three words must be present as a whole. Null and empty
     texts match nothing; repeated rows match alike.
     """
-    ship_package(spark)
+    ready_workers(spark)
     schema = "doc_id long, license string, coverage double, start long, end long"
     return docs.select("doc_id", "text").mapInArrow(_matches(NOTICES if notices is None else notices, coverage), schema)
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from helioframe.llm import text
-from helioframe.llm.tables import join_small, read_table
-from helioframe.session import materialize, ship_package
+from helioframe.llm.tables import join_small, read_table, ready_workers
+from helioframe.session import materialize
 
 
 def chunk_starts(names: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -58,7 +58,7 @@ def repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A run holds the first line and the number of lines, in the upper and lower
     32 bits. The first occurrence, by doc_id and line, is not listed.
     """
-    ship_package(spark)
+    ready_workers(spark)
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     schema = "name long, doc_id long, line long, lines long"
     names = docs.mapInArrow(_chunk_rows(False), schema).groupBy("name").count().filter("count > 1").select("name")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from helioframe.llm import text
 from helioframe.llm.components import connected
 from helioframe.llm.shingles import shingle_sets, signatures
-from helioframe.llm.tables import join_small, read_table
-from helioframe.session import materialize, ship_package
+from helioframe.llm.tables import join_small, read_table, ready_workers
+from helioframe.session import materialize
 
 ORDERS = 24
 MIN_DEPTH = 4
@@ -102,7 +102,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     the search. Nearest neighbours are confirmed before farther ones, which are
     then only compared across groups.
     """
-    ship_package(spark)
+    ready_workers(spark)
     docs = docs.select("doc_id", "text")
     rows = materialize(spark, docs.mapInArrow(
         _signature_rows(words), "doc_id long, n_shingles long, set_name long, signature binary"), "signatures")

@@ -20,8 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
 from helioframe.llm import text
-from helioframe.llm.tables import read_table
-from helioframe.session import materialize, ship_package
+from helioframe.llm.tables import read_table, ready_workers
+from helioframe.session import materialize
 
 SALT_ROWS = 2_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,7 +129,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
     32-bit integers), sequence_id and offset (its place there, without gaps).
     Rows with a null or repeated id are packed like any other.
     """
-    ship_package(spark)
+    ready_workers(spark)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = materialize(spark, docs.select("doc_id", "text").mapInArrow(_piece_rows(tokenizer, capacity, end_id), schema), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

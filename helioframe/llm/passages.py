@@ -30,8 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from helioframe.llm import text
-from helioframe.llm.tables import join_small, read_table
-from helioframe.session import materialize, ship_package
+from helioframe.llm.tables import join_small, read_table, ready_workers
+from helioframe.session import materialize
 
 _ROUNDS = 24
 
@@ -134,7 +134,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int = 50) -> D
     Returns one row (doc_id, runs) per document that has any; a run holds the
     first and last window start, counted in words, in the upper and lower 32 bits.
     """
-    ship_package(spark)
+    ready_workers(spark)
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     schema = "symbol long, covered long, doc_id long, windows long"
     rows = docs.mapInArrow(_symbol_rows(width), schema)
@@ -194,7 +194,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, width: int =
     that repeat an id count as one document: none removes words of another,
     and all lose what an earlier document holds.
     """
-    ship_package(spark)
+    ready_workers(spark)
     runs = repeated_windows(spark, docs, width)
     rows = join_small(docs.select("doc_id", "text"), runs, "doc_id", width=8).select("doc_id", "text", "runs")
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept string" * with_text

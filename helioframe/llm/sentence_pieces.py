@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from helioframe.llm import text
-from helioframe.llm.tables import read_table
-from helioframe.session import ship_package
+from helioframe.llm.tables import read_table, ready_workers
 
 SPACE = "▁"
 
@@ -150,7 +149,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, model: str, digests:
     decimal ids joined by commas), decoded_sha256 and ends_crc32. Null texts
     count as empty, and empty texts have no ids.
     """
-    ship_package(spark)
+    ready_workers(spark)
     return docs.select("doc_id", "text").mapInArrow(_encoded_rows(model, digests), f"doc_id long, {DIGESTS if digests else PIECES}")
 
 

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from helioframe.session import ship_package
+
 BROADCAST_ROWS = 400_000
+BATCH_BYTES = 4 << 20
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Lets Python workers import this package, and hands them texts in batches of bounded size.
+
+    Batches are otherwise cut by rows alone, and some texts are very long.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from helioframe.llm import text
-from helioframe.llm.tables import join_small, read_table
-from helioframe.session import materialize, ship_package
+from helioframe.llm.tables import join_small, read_table, ready_workers
+from helioframe.session import materialize
 
 SAMPLE_ROWS = 6_000
 FEATURES = 512
@@ -112,7 +112,7 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, samp
     one task can hold them; rows with a null label or text are not. Without any
     labelled text every document scores one half.
     """
-    ship_package(spark)
+    ready_workers(spark)
     labels = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).filter("toxic in (0, 1)")
     share = sample_rows / max(labels.count(), 1)
     labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
