@@ -3,10 +3,10 @@
 A document is its set of word shingles. Its MinHash signature is read in
 several orders; sorted by each order, similar documents stand close together,
 the closer the longer the prefix that they share. Neighbours that share at
-least ``MIN_DEPTH`` values become candidates. In a crowded region the REACH
+least ``MIN_DEPTH`` values become candidates. In a crowded region the
 nearest rows are those with the longest common prefix, so the depth at which
-documents meet adapts to how many are alike. Candidates are confirmed on
-their full sets.
+documents meet adapts to how many are alike. A parity sketch of each set then
+proves most unlike candidates wrong, and the rest are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from helioframe.llm import text
 from helioframe.llm.components import connected
-from helioframe.llm.shingles import shingle_sets, signatures
+from helioframe.llm.shingles import SKETCH_BITS, parities, shingle_sets, signatures
 from helioframe.llm.tables import join_small, read_table, ready_workers
 from helioframe.session import materialize
 
 ORDERS = 24
 MIN_DEPTH = 4
-REACH = 16
+#: Number of orders and of neighbours on either side that each pass looks at.
+PASSES = ((8, 1), (ORDERS, 16))
 
 
 def _signature_rows(words: int):
@@ -33,42 +34,53 @@ def _signature_rows(words: int):
         for batch in batches:
             for part in text.slices(batch):
                 values, offsets = shingle_sets(part.column("text"), words)
+                sketches = parities(values, offsets)
                 signed = signatures(values, offsets, ORDERS * MIN_DEPTH)
                 names = text.Sequence(values).names(offsets[:-1], offsets[1:])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(names.view("i8")),
-                     pa.array([row.tobytes() for row in signed], pa.binary())],
-                    ["doc_id", "n_shingles", "set_name", "signature"])
+                     pa.array([row.tobytes() for row in signed], pa.binary()), pa.array([row.tobytes() for row in sketches], pa.binary())],
+                    ["doc_id", "n_shingles", "set_name", "signature", "sketch"])
     return run
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for every document and order: the first MIN_DEPTH values, the next as many, the id."""
-    for batch in batches:
-        signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "i8").reshape(-1, ORDERS)
-        ids = np.asarray(batch.column("doc_id"))
-        for k in range(ORDERS):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), k, "i4")), pa.array(signed[:, k]), pa.array(signed[:, (k + 1) % ORDERS]), pa.array(ids)],
-                ["tree", "prefix", "deeper", "doc_id"])
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most REACH apart in sorted order that share tree and prefix."""
-    tail = [np.zeros(0, "i8")] * 3
-    for batch in batches:
-        new = [np.asarray(batch.column(c)).astype("i8") for c in ("tree", "prefix", "doc_id")]
-        tree, prefix, ids = (np.concatenate(x) for x in zip(tail, new))
-        seen = len(tail[0])
-        for gap in range(1, min(REACH, len(ids) - 1) + 1):
-            left = np.arange(max(0, seen - gap), len(ids) - gap)
-            right = left + gap
-            same = (tree[left] == tree[right]) & (prefix[left] == prefix[right]) & (ids[left] != ids[right])
-            left, right = ids[left[same]], ids[right[same]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), pa.array(np.full(len(left), gap))],
-                ["a", "b", "gap"])
-        tail = [x[-REACH:] for x in (tree, prefix, ids)]
+def _orders(orders: int):
+    """One row for every document and order: the first MIN_DEPTH values, the next as many, the id and its group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "i8").reshape(-1, ORDERS)
+            for k in range(orders):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(signed), k, "i4")), pa.array(signed[:, k]), pa.array(signed[:, (k + 1) % ORDERS]),
+                     *(batch.column(c) for c in ("doc_id", "component", "n_shingles", "sketch"))],
+                    ["tree", "prefix", "deeper", "doc_id", "component", "n_shingles", "sketch"])
+    return run
+
+
+def _neighbours(reach: int, percent: int):
+    """Pairs of rows of different groups, at most ``reach`` apart in sorted order, that share tree and prefix.
+
+    Pairs whose sizes or sketches rule out that they are alike are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tail = [np.zeros(0, "i8")] * 5 + [np.zeros((0, SKETCH_BITS // 64), "u8")]
+        for batch in batches:
+            new = [np.asarray(batch.column(c)).astype("i8") for c in ("tree", "prefix", "doc_id", "component", "n_shingles")]
+            new.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "u8").reshape(-1, SKETCH_BITS // 64))
+            tree, prefix, ids, group, size, sketch = rows = [np.concatenate(x) for x in zip(tail, new)]
+            seen = len(tail[0])
+            for gap in range(1, min(reach, len(ids) - 1) + 1):
+                left = np.arange(max(0, seen - gap), len(ids) - gap)
+                left = left[(tree[left] == tree[left + gap]) & (prefix[left] == prefix[left + gap]) & (group[left] != group[left + gap])]
+                right = left + gap
+                total = size[left] + size[right]
+                apart = np.maximum(np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1, dtype="i8"), np.abs(size[left] - size[right]))
+                # At most (total - apart) / 2 shingles are common, and at least (total + apart) / 2 are in the union.
+                may = 100 * (total - apart) >= percent * (total + apart)
+                left, right = ids[left[may]], ids[right[may]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+            tail = [x[-reach:] for x in rows]
+    return run
 
 
 def _set_rows(words: int):
@@ -81,10 +93,28 @@ def _set_rows(words: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(spark: SparkSession, docs: DataFrame, grouped: DataFrame, orders: int, reach: int, words: int,
+           percent: int) -> DataFrame:
+    """Pairs (a, b) of neighbours in different groups whose full sets of shingles are alike."""
+    order = ["tree", "prefix", "deeper", "doc_id"]
+    ordered = grouped.select("signature", "doc_id", "component", "n_shingles", "sketch").mapInArrow(
+        _orders(orders), "tree int, prefix long, deeper long, doc_id long, component long, n_shingles long, sketch binary")
+    pairs = ordered.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(reach, percent), "a long, b long")
+    pairs = materialize(spark, pairs.distinct(), "candidates")
+    ids = materialize(spark, pairs.select("a").unionAll(pairs.select("b")).distinct().toDF("doc_id"), "candidate-ids")
+    sets = join_small(docs, ids, "doc_id", "inner").select("doc_id", "text").mapInArrow(
+        _set_rows(words), "doc_id long, shingles array<long>")
+    sets = materialize(spark, sets.groupBy("doc_id").agg(F.min("shingles").alias("shingles")), "shingle-sets")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
-    return both.filter(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+    alike = 100 * common >= percent * (F.size("left") + F.size("right") - common)
+    return materialize(spark, both.filter(alike).select("a", "b"), "near-links")
+
+
+def _grouped(spark: SparkSession, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds ``component``: the smallest id that links lead to, or the row's own."""
+    groups = connected(spark, links).toDF("doc_id", "component")
+    return join_small(classes, groups, "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -99,32 +129,23 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     id link with nothing and are kept.
 
     Equal sets are joined first, so a large group of copies is one document to
-    the search. Nearest neighbours are confirmed before farther ones, which are
-    then only compared across groups.
+    the search. The first of the PASSES link nearest neighbours, which joins most
+    of a large group of near copies; later ones look farther, but only between
+    the groups found so far.
     """
     ready_workers(spark)
     docs = docs.select("doc_id", "text")
     rows = materialize(spark, docs.mapInArrow(
-        _signature_rows(words), "doc_id long, n_shingles long, set_name long, signature binary"), "signatures")
+        _signature_rows(words), "doc_id long, n_shingles long, set_name long, signature binary, sketch binary"), "signatures")
     classes = (rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set_name", "n_shingles")
-               .agg(F.min(F.struct("doc_id", "signature")).alias("first")))
+               .agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("first")))
     classes = materialize(spark, classes.select("set_name", "n_shingles", "first.*"), "classes")
-    order = ["tree", "prefix", "deeper", "doc_id"]
-    ordered = (classes.select("signature", "doc_id").mapInArrow(_orders, "tree int, prefix long, deeper long, doc_id long")
-               .repartitionByRange(*order).sortWithinPartitions(*order))
-    pairs = materialize(spark, ordered.mapInArrow(_neighbours, "a long, b long, gap long")
-                        .groupBy("a", "b").agg(F.min("gap").alias("gap")), "candidates")
-    ids = materialize(spark, pairs.select("a").unionAll(pairs.select("b")).distinct().toDF("doc_id"), "candidate-ids")
-    sets = join_small(docs, ids, "doc_id", "inner").select("doc_id", "text").mapInArrow(
-        _set_rows(words), "doc_id long, shingles array<long>")
-    sets = materialize(spark, sets.groupBy("doc_id").agg(F.min("shingles").alias("shingles")), "shingle-sets")
-    links = materialize(spark, _confirmed(pairs.filter("gap = 1"), sets, percent), "near-links")
-    groups = connected(spark, links)
-    across = (pairs.filter("gap > 1").join(groups.toDF("a", "left"), "a", "left").join(groups.toDF("b", "right"), "b", "left")
-              .filter("coalesce(left, a) <> coalesce(right, b)").select("a", "b"))
-    groups = connected(spark, links.unionAll(_confirmed(across, sets, percent)))
-    classes = (classes.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-               .select("set_name", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    links, grouped = None, classes.withColumn("component", F.col("doc_id"))
+    for orders, reach in PASSES:
+        found = _links(spark, docs, grouped, orders, reach, words, percent)
+        links = links.unionAll(found) if links else found
+        grouped = _grouped(spark, classes, links)
+    classes = grouped.select("set_name", "n_shingles", F.col("component").alias("component_id"))
     result = rows.select("doc_id", "n_shingles", "set_name").join(classes, ["set_name", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -7,6 +7,8 @@ import pyarrow as pa
 
 from helioframe.llm import text
 
+SKETCH_BITS = 256
+
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``words`` consecutive words, A to Z lower-cased.
@@ -36,3 +38,13 @@ def signatures(values: np.ndarray, offsets: np.ndarray, hashes: int) -> np.ndarr
             least = np.minimum.reduceat(values * factor, offsets[full])
             out[full, k] = text.mix(least) >> np.uint64(48)
     return out
+
+
+def parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits for every set: whether an odd number of its values falls on each.
+
+    Two sketches differ in no more bits than their sets differ in values.
+    """
+    rows = len(offsets) - 1
+    place = np.repeat(np.arange(rows), np.diff(offsets)) * SKETCH_BITS + (values % np.uint64(SKETCH_BITS)).astype("i8")
+    return np.packbits(np.bincount(place, minlength=rows * SKETCH_BITS).reshape(rows, SKETCH_BITS) & 1, axis=1)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioframe.llm import (fingerprints, licenses, lines, near_duplicates, packing, passages, personal_data, sentence_pieces,
-                            toxicity, vectors)
+                            shingles, toxicity, vectors)
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "x"), (904, "a " * 3000), (905, "long" * 5000), (906, "one\ntwo\n\none\ntwo")]
 
@@ -224,3 +224,15 @@ def test_empty_tables(spark, nothing):
                personal_data.find_personal_data(nothing, personal_data.train_personal_data(spark, nothing)),
                vectors.near_duplicate_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))]
     assert all(r.count() == 0 for r in results)
+
+
+def test_set_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 40, size).astype("u8")) for size in (0, 1, 90, 2000)]
+    sets += [sets[2][10:], np.union1d(sets[3][:-5], sets[1])]
+    bits = shingles.parities(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])))
+    for k, left in enumerate(sets):
+        for m, right in enumerate(sets):
+            apart = int(np.bitwise_count(bits[k] ^ bits[m]).sum())
+            assert apart <= len(np.setxor1d(left, right)) and (k != m or apart == 0)
+    assert np.bitwise_count(bits[2] ^ bits[4]).sum() > 0
