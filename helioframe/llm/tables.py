@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def join_small(rows: DataFrame, side: DataFrame, key: str, how: str = "left", width: int = 1) -> DataFrame:
+def join_small(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "left", width: int = 1) -> DataFrame:
     """Joins a stored table whose size follows the data, sparing ``rows`` a shuffle while it may.
 
     ``side`` is counted first (it must be cheap to count). Up to

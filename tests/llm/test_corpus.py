@@ -183,6 +183,32 @@ def test_repeated_line_blocks_go_once(spark):
         assert got[k]["n_lines"] - got[k]["n_removed"] == len(left)
 
 
+def test_short_line_blocks_go_wherever_they_stand(spark):
+    rng = random.Random(11)
+    def line():
+        return " ".join(rng.choices(["sun", "é👍", "rain", "wind", "cloud"], k=9))
+    blocks = [[line() for _ in range(2 + k % 4)] for k in range(40)]
+    texts = []
+    for k in range(120):
+        gap = "\n" * (1 + k % 2)
+        texts.append(gap.join([line() for _ in range(1 + k % 5)] + blocks[k % 40] + [line() for _ in range(k % 3)]))
+    texts += ["same\nsame\nsame", "same\nsame\nsame\nsame\nsame", "alone\n" + blocks[0][0], "\n\nx\ny\n\nx\ny\n"]
+    # Two texts under one id are cut each by its own repeats.
+    rows = [*enumerate(texts), (200, "\n".join(["p", "q", *blocks[1]])), (200, "r\ns\nt\nu\nv\nw")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    seen, expected = {}, Counter()
+    for doc_id, value in rows:
+        found = [x for x in value.split("\n") if x]
+        gone = set()
+        for at, pair in enumerate(zip(found, found[1:])):
+            first = seen.setdefault(pair, (doc_id, at))
+            if first not in ((doc_id, at), (doc_id, at - 1)):
+                gone |= {at, at + 1}
+        expected[doc_id, tuple(x for at, x in enumerate(found) if at not in gone), len(gone)] += 1
+    got = lines.remove_repeated_lines(spark, docs).select("doc_id", "lines.*").collect()
+    assert Counter((r["doc_id"], tuple(x for x in r["kept"].split("\n") if x), r["n_removed"]) for r in got) == expected
+
+
 def test_fingerprints_follow_edits(spark, docs, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(spark, docs).collect()}
     values = {k: v or "" for k, v in rows}
