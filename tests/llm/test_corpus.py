@@ -241,6 +241,22 @@ def test_licences_survive_edits(spark):
     assert texts[0][got[0]["start"]:got[0]["end"]] == "RELEASED under the\nMIT license" and 0.8 < got[1]["coverage"] < 1
 
 
+def test_whole_licences_and_short_notices_are_named(spark):
+    known = licenses.known_notices()
+    names = [name for name in known if name.endswith(" text")]
+    # Every ninth word is left out, and a sentence stands before and after.
+    texts = ["Some words first. " + " ".join(w for k, w in enumerate(known[name].split()) if k % 9 != 4) + " And more." for name in names]
+    short = {"Released under MIT License.": ["MIT"], "Released under the new License": [], "licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+             "Released under the MIT License. Released under MIT License.": ["MIT", "MIT"], "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0 identifier"],
+             "licensed under GNU Lesser General Public License version 3": ["LGPL-3.0"]}
+    docs = spark.createDataFrame([*enumerate([*texts, *short])], "doc_id long, text string")
+    got = defaultdict(list)
+    for r in licenses.find_licenses(spark, docs).collect():
+        got[r["doc_id"]].append(r["license"])
+    assert [name for k, name in enumerate(names) if name not in got[k]] == []
+    assert [got[len(names) + k] for k in range(len(short))] == [*short.values()]
+
+
 def test_empty_tables(spark, nothing):
     tokenizers = os.environ["TOKENIZER_DIR"]
     results = [passages.remove_repeated_passages(spark, nothing), near_duplicates.near_duplicate_groups(spark, nothing),
