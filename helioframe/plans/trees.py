@@ -36,9 +36,9 @@ MAX_DEPTH = 30
 # Deep trees grow faster when rows remember their node instead of walking
 # every tree again at each level.
 GROWTH = {"cacheNodeIds": True}
-# Rows that each tree of a forest is fitted on, on average. Different trees draw
-# different rows, so a forest still learns from all of them, while the size of
-# its unpruned trees does not follow the table.
+# A forest's many trees take fewer passes over the rows when more nodes are split in each.
+FOREST_GROWTH = {**GROWTH, "maxMemoryInMB": 512}
+# Rows that each tree of a sky forest is fitted on, on average, unless told otherwise.
 TREE_ROWS = 1_500
 
 
@@ -64,7 +64,7 @@ def regressor(kind: str, seed: int, **params):
         return DecisionTreeRegressor(labelCol="output_power", **GROWTH, maxDepth=params.get("depth", MAX_DEPTH),
                                      minInstancesPerNode=params.get("leaf", 1), seed=seed)
     if kind == "random_forest":
-        return RandomForestRegressor(labelCol="output_power", **GROWTH, numTrees=params.get("trees", 100),
+        return RandomForestRegressor(labelCol="output_power", **FOREST_GROWTH, numTrees=params.get("trees", 100),
                                      maxDepth=params.get("depth", MAX_DEPTH),
                                      minInstancesPerNode=params.get("leaf", 1),
                                      featureSubsetStrategy="all", seed=seed)
@@ -91,13 +91,6 @@ def classifier(kind: str, seed: int, **params):
     raise ValueError(f"unknown classifier {kind!r}")
 
 
-def _fit(estimator, train: DataFrame):
-    """Fits an estimator; trees of a forest each draw about TREE_ROWS of the training rows."""
-    if isinstance(estimator, (RandomForestClassifier, RandomForestRegressor)):
-        estimator = estimator.setSubsamplingRate(min(1.0, TREE_ROWS / max(train.count(), 1)))
-    return estimator.fit(train)
-
-
 def _label_index(rows: DataFrame) -> DataFrame:
     idx = F.create_map(*[x for i, c in enumerate(SKY_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
     return rows.withColumn("y", idx[F.col("label")])
@@ -110,16 +103,24 @@ def _class_name(col: str = "prediction"):
 def power_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> DataFrame:
     """Per meter test RMSE, MAE and R² of one pooled regressor."""
     data = _assembled(rows, names)
-    model = _fit(regressor(kind, seed, **params), data.filter(F.col("split") == "train"))
+    model = regressor(kind, seed, **params).fit(data.filter(F.col("split") == "train"))
     preds = model.transform(data.filter(F.col("split") == "test"))
     return regression_metrics(preds.select("meter_id", F.col("output_power").alias("y_true"),
                                            F.col("prediction").alias("y_pred")), ["meter_id"])
 
 
-def sky_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> DataFrame:
-    """Per meter test accuracy, balanced accuracy and macro F1 of one pooled classifier."""
+def sky_scores(rows: DataFrame, names, kind: str, seed: int, tree_rows: int = TREE_ROWS, **params) -> DataFrame:
+    """Per meter test accuracy, balanced accuracy and macro F1 of one pooled classifier.
+
+    Each tree of a forest draws about ``tree_rows`` of the training rows, so the
+    size of its unpruned trees does not follow the table. On a table with more rows
+    than all trees draw together, some rows reach no tree.
+    """
     data = _assembled(_label_index(rows), names)
-    model = _fit(classifier(kind, seed, **params), data.filter(F.col("split") == "train"))
+    train, estimator = data.filter(F.col("split") == "train"), classifier(kind, seed, **params)
+    if kind == "random_forest":
+        estimator = estimator.setSubsamplingRate(min(1.0, tree_rows / max(train.count(), 1)))
+    model = estimator.fit(train)
     preds = model.transform(data.filter(F.col("split") == "test"))
     return classification_metrics(preds.select("meter_id", F.col("label").alias("true_label"),
                                                _class_name().alias("pred_label")), ["meter_id"])
@@ -144,7 +145,10 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forests: 200 trees for sky class, 100 for output power, leaf size 1."""
+    """Random forests: 200 trees for sky class, 100 for output power, leaf size 1.
+
+    The power forest learns from all training rows, the sky forest from TREE_ROWS a tree.
+    """
     return _both_tasks(spark, data_dir, "random_forest")
 
 
@@ -284,7 +288,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     name = winners[0]["best_model"] if winners else "random_forest"
     kind = name if name in ("decision_tree", "random_forest", "gradient_boosting") else "random_forest"
     train = _assembled(rows.filter(F.col("split") == "train"), names)
-    fitted = PipelineModel([VectorAssembler(inputCols=names, outputCol="features"), _fit(regressor(kind, 42), train)])
+    fitted = PipelineModel([VectorAssembler(inputCols=names, outputCol="features"), regressor(kind, 42).fit(train)])
     path = run_folder(spark, "saved_models")
     fitted.write().save(path)
     loaded = PipelineModel.load(path)

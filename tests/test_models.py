@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helioframe.operators import logistic
 from helioframe.operators import network as nn
 from helioframe.operators.neighbours import knn_graph
+from helioframe.plans import trees
 from helioframe.plans.classification import spread_labels
 from helioframe.streaming import upsert
 
@@ -169,3 +170,21 @@ def test_streaming_merge_survives_a_stop(spark, tmp_path):
     assert (first.reading_id, first.ghi, first.n_copies) == (3, 111, 3)
     assert first.last_ingested_at == t(2020, 2, 1)
     assert len(merged) == 3
+
+
+def test_power_forest_learns_from_all_rows(spark, monkeypatch):
+    fitted = []
+    build = trees.regressor
+
+    def watched(*args, **params):
+        estimator = build(*args, **params)
+        fit = estimator.fit
+        estimator.fit = lambda train: fitted.append(fit(train)) or fitted[-1]
+        return estimator
+    monkeypatch.setattr(trees, "regressor", watched)
+    rng = np.random.default_rng(4)
+    rows = [(1, "test" if k % 10 == 0 else "train", *map(float, rng.random(4))) for k in range(8_000)]
+    rows = spark.createDataFrame(rows, "meter_id long, split string, output_power double, a double, b double, c double")
+    assert trees.power_scores(rows, ["a", "b", "c"], "random_forest", 1, trees=2).count() == 1
+    # A bootstrap of 7,200 rows holds about 4,550 different ones, and each gets nearly a leaf of its own.
+    assert all(tree.numNodes > 7_000 for tree in fitted[0].trees)
