@@ -45,6 +45,14 @@ class ByteBpe:
     def encode(self, value: str) -> bytes:
         return self._encoding.encode_to_numpy(value, allowed_special="all", disallowed_special=()).tobytes()
 
+    def encode_plain(self, value: str) -> np.ndarray:
+        """Ids of a text in which special tokens are ordinary text."""
+        return self._encoding.encode_to_numpy(value, allowed_special=set(), disallowed_special=())
+
+    def sizes(self) -> np.ndarray:
+        """Bytes of every token."""
+        return np.array([len(self._encoding.decode_single_token_bytes(k)) for k in range(self._encoding.n_vocab)])
+
 
 def _piece_rows(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
