@@ -1,6 +1,6 @@
 """Prefix trie of conversations: which turns they share, and what sharing saves.
 
-The trie is peeled from its deepest level. At every level the conversations that
+The trie is peeled from the deepest level that conversations share. At every level those that
 end there meet the nodes that survive from the level below with their last turn
 stripped; both are grouped by the turns that are left. This one grouping finds the
 level's nodes and adds up what their subtrees hold.
@@ -117,7 +117,7 @@ def prefix_trie(spark: SparkSession, turns: DataFrame) -> DataFrame:
     so), depth, parent_conv_id (null at the root), n_convs, n_children, n_leaves
     (childless nodes in its subtree), saved_tokens (words that need not be stored or
     computed again, over the subtree) and ends_sha256 of the conversations that end
-    here. There is one round for every turn of the longest conversation. No
+    here. There is one round for every turn that conversations share. No
     conversations give no nodes.
     """
     ready_workers(spark)
@@ -127,23 +127,33 @@ def prefix_trie(spark: SparkSession, turns: DataFrame) -> DataFrame:
         "conv_id", F.col("place").alias("depth"), "words", "hx", "hy", F.lead("place").over(order).isNull().alias("last"),
         *(F.expr(f"bit_xor(h{c}) over (partition by conv_id order by place)").alias(c) for c in _PREFIX))
     turns = materialize(spark, turns.sortWithinPartitions("depth"), "conversation-prefixes")
-    deepest = turns.agg(F.max("depth")).first()[0]
-    folder, below = run_folder(spark, "conversation-trie"), None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        here = turns.filter(F.col("depth") == depth)
-        if below is None:
-            here = here.selectExpr("*", *(f"cast(null as long) {n}" for n in ("n_convs", "n_leaves", "saved_tokens")))
-        else:
-            here = here.join(below.select("conv_id", "n_convs", "n_leaves", "saved_tokens"), "conv_id", "left")
-        nodes = here.filter("last or n_convs is not null").groupBy(*_PREFIX).agg(
-            F.min("conv_id").alias("conv_id"), F.sum(F.coalesce("n_convs", F.lit(1))).alias("n_convs"), F.count("n_convs").alias("n_children"),
-            F.coalesce(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"), F.coalesce(F.sum("saved_tokens"), F.lit(0)).alias("below"),
-            F.any_value("words").alias("words"), *(F.any_value(F.col(c).bitwiseXOR(F.col(f"h{c}"))).alias(f"parent_{c}") for c in _PREFIX))
-        nodes.withColumn("saved_tokens", F.expr("below + (n_convs - 1) * words")).drop("below", "words").write.parquet(f"{folder}/depth={depth}")
-        below = spark.read.parquet(f"{folder}/depth={depth}")
-    if below is None:
+    if turns.isEmpty():
         return spark.createDataFrame([], NODES)
-    nodes = spark.read.parquet(folder)
+    parent = [F.col(c).bitwiseXOR(F.col(f"h{c}")).alias(f"parent_{c}") for c in _PREFIX]
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    # Beyond the deepest shared turn each conversation is alone, and its nodes need no merging.
+    shared = turns.groupBy(*_PREFIX).agg(F.count("*").alias("n"), F.any_value("depth").alias("depth")).filter("n > 1")
+    deepest = shared.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
+    folder = run_folder(spark, "conversation-trie")
+    paths = [f"{folder}/alone"]
+    turns.filter(F.col("depth") > deepest).select(
+        *_PREFIX, *parent, "conv_id", "depth", one.alias("n_convs"), (~F.col("last")).cast("long").alias("n_children"),
+        one.alias("n_leaves"), none.alias("saved_tokens")).write.parquet(paths[0])
+    below = turns.filter((F.col("depth") == deepest) & ~F.col("last")).select(
+        "conv_id", one.alias("n_convs"), one.alias("n_leaves"), none.alias("saved_tokens"))
+
+    for depth in range(deepest, -1, -1):
+        here = turns.filter(F.col("depth") == depth).join(below, "conv_id", "left").filter("last or n_convs is not null")
+        nodes = here.select("*", *parent).groupBy(*_PREFIX).agg(
+            *(F.any_value(f"parent_{c}").alias(f"parent_{c}") for c in _PREFIX), F.min("conv_id").alias("conv_id"), F.any_value("depth").alias("depth"),
+            F.sum(F.coalesce("n_convs", one)).alias("n_convs"), F.count("n_convs").alias("n_children"), F.coalesce(F.sum("n_leaves"), one).alias("n_leaves"),
+            F.coalesce(F.sum("saved_tokens"), none).alias("saved_tokens"), F.any_value("words").alias("words"))
+        paths.append(f"{folder}/{depth}")
+        nodes.withColumn("saved_tokens", F.expr("saved_tokens + (n_convs - 1) * words")).drop("words").write.parquet(paths[-1])
+        below = spark.read.schema(_SURVIVING).parquet(paths[-1])
+
+    nodes = spark.read.parquet(*paths)
     parents = nodes.select(F.col("x").alias("parent_x"), F.col("y").alias("parent_y"), F.col("conv_id").alias("parent_conv_id"))
     ends = end_digests(turns.filter("last").select(*_PREFIX, "conv_id"))
     nodes = nodes.join(parents, ["parent_x", "parent_y"], "left").join(ends, _PREFIX, "left")
@@ -151,6 +161,7 @@ def prefix_trie(spark: SparkSession, turns: DataFrame) -> DataFrame:
         *(column.split()[0] for column in NODES.split(", ")))
 
 
+_SURVIVING = "conv_id long, n_convs long, n_leaves long, saved_tokens long"
 NODES = ("conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
          "saved_tokens long, ends_sha256 string")
 
