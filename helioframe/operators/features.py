@@ -23,10 +23,10 @@ SCALED_WEATHER = ["temperature", "dew_point", "relative_humidity", "wind_speed",
 # Leakage-safe feature sets per task. The sky condition is defined by GHI and
 # clear-sky GHI, so neither (nor DHI, DNI or the zenith angle, which rebuild
 # GHI) may be an input; power may use irradiance but never itself or its lags.
+_SKY_FEATURES = WEATHER + ["cloud_type"] + TIME_FEATURES
 TASK_FEATURES = {
-    "sky_condition": WEATHER + ["cloud_type"] + TIME_FEATURES,
-    "power": WEATHER + ["cloud_type", "solar_zenith_angle", "dhi", "dni", "ghi",
-                        "clearsky_dhi", "clearsky_dni", "clearsky_ghi"] + TIME_FEATURES,
+    "sky_condition": _SKY_FEATURES,
+    "power": _SKY_FEATURES + ["solar_zenith_angle", "dhi", "dni", "ghi", "clearsky_dhi", "clearsky_dni", "clearsky_ghi"],
 }
 NEVER_FEATURES = {
     "sky_condition": ["ghi", "clearsky_ghi", "k", "dhi", "dni", "solar_zenith_angle", "output_power"],

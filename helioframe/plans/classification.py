@@ -64,10 +64,15 @@ def _probs(scored: DataFrame) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class probabilities of each meter's test readings from its own L2 logistic regression."""
+    """Class probabilities of each meter's test readings from its own L2 logistic regression.
+
+    A meter without training rows has no model, and so no row here.
+    """
     rows, names = sky_dataset(spark, data_dir)
-    state = logistic.fit_softmax(rows.filter(F.col("split") == "train"), names, "label", SKY_CLASSES)
-    scored = logistic.predict_proba(rows.filter(F.col("split") == "test"), state, names, SKY_CLASSES)
+    train = rows.filter(F.col("split") == "train")
+    state = logistic.fit_softmax(train, names, "label", SKY_CLASSES)
+    test = rows.filter(F.col("split") == "test").join(train.select("meter_id").distinct(), "meter_id", "left_semi")
+    scored = logistic.predict_proba(test, state, names, SKY_CLASSES)
     return _probs(scored).select("reading_id", *PROBS, "pred")
 
 
@@ -169,7 +174,7 @@ def semi_supervised_study(spark: SparkSession, data_dir: str, fractions=(0.1, 0.
     metrics = ["accuracy", "balanced_accuracy", "macro_f1"]
     log_rows = scores.select(
         F.lit("problem4").alias("problem"), "model",
-        F.concat(F.lit("meter"), F.col("meter_id").cast("string")).alias("dataset"),
+        F.concat(F.lit("meter_"), F.col("meter_id").cast("string")).alias("dataset"),
         F.lit(seed).cast("long").alias("seed"),
         F.to_json(F.struct(F.col("fraction").alias("label_fraction"), F.lit(threshold).alias("threshold")))
         .alias("parameters"),

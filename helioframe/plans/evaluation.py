@@ -235,9 +235,8 @@ def results_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the log's rows as new results to a fresh log and returns what was stored."""
-    path = rl.create_log(spark, run_folder(spark, "results_log"))
-    stored = rl.append_results(spark, _log(spark, data_dir), path)
-    return stored.select("experiment_id", "logged_at", "problem", "model", "dataset", "seed", "metric", "score")
+    path = rl.create_log(spark, run_folder(spark, "appended_results"))
+    return rl.append_results(spark, _log(spark, data_dir), path)
 
 
 REGRESSION_METRICS_SQL = """
@@ -432,6 +431,6 @@ SELECT experiment_id, metric, logged_at, model, dataset, seed, score FROM (
 
 RESULTS_APPEND_SQL = """
 SELECT coalesce(experiment_id, problem || '_' || dataset || '_' || model || '_seed' || seed::VARCHAR || '_'
-  || strftime(logged_at, '%Y%m%dT%H%M%SZ')) AS experiment_id, logged_at, problem, model, dataset, seed, metric, score
+  || strftime(logged_at, '%Y%m%dT%H%M%SZ')) AS experiment_id, * EXCLUDE (experiment_id)
 FROM experiment_log
 """

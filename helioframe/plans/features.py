@@ -180,8 +180,9 @@ FROM r WINDOW w AS (PARTITION BY meter_id ORDER BY ts, reading_id)
 FEATURE_GROUPS_SQL = f"SELECT reading_id, {K_SQL_EXPR} AS k, {_CYC} FROM meter_readings"
 
 FEATURE_PROJECTION_SQL = f"""
-SELECT reading_id, {', '.join(c for c in fe.TASK_FEATURES['power'] if c not in fe.TIME_FEATURES)},
-  {_CYC} FROM meter_readings
+SELECT reading_id, dew_point, surface_albedo, wind_speed, precipitable_water, wind_direction, relative_humidity,
+  temperature, pressure, cloud_type, {_CYC},
+  solar_zenith_angle, dhi, dni, ghi, clearsky_dhi, clearsky_dni, clearsky_ghi FROM meter_readings
 """
 
 _STATS = ", ".join(

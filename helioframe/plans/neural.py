@@ -269,7 +269,7 @@ def downstream_representation(spark: SparkSession, data_dir: str, seed: int = 42
     for name, (col, d) in reps.items():
         cols = [f"r{i}" for i in range(d)]
         rows = coded.withColumns({c: F.col(col)[i] for i, c in enumerate(cols)})
-        cls = sky_scores(rows.filter(F.col("label").isNotNull()), cols, "random_forest", seed).select(
+        cls = sky_scores(rows.filter(F.col("label").isNotNull()), cols, "random_forest", [seed]).select(
             "meter_id", F.lit("random_forest").alias("model"), F.col("balanced_accuracy").alias("score"))
         tr = rows.filter(F.col("split") == "train")
         model = lin.fit_linear(tr, cols, "output_power", ["meter_id"], 1.0)

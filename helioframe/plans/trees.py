@@ -1,14 +1,15 @@
-"""Tree ensembles and model studies with Spark MLlib.
+"""Trees, forests, boosting and the model studies built on them.
 
-Trees are fitted on the training rows of all meters together, with every
-input standardized on its own meter's training rows, and scored per meter on
-the test rows. MLlib grows each tree level by level over the distributed
-rows, so no meter or model needs its rows in one task.
+Every meter has its own model, fitted on its training rows alone and scored on
+its test rows. A meter whose rows fit in a task is fitted there, all meters side by
+side; larger ones are fitted one after the other by MLlib, which grows each tree
+level by level over the distributed rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, OneVsRest,
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 from helioframe.functions.expressions import SKY_CLASSES
 from helioframe.operators import features as fe
 from helioframe.operators import linear as lin
+from helioframe.operators.groups import large_groups
 from helioframe.operators.metrics import classification_metrics, regression_metrics
+from helioframe.operators.trees import predict_by_group
 from helioframe.plans.classification import cloud_codes_seen, sky_dataset
 from helioframe.plans.datasets import split_readings
-from helioframe.plans.forecasting import scores_as_results
+from helioframe.plans.forecasting import SEEDS, scores_as_results
 from helioframe.session import materialize, run_folder
 from helioframe.sources import results_log as rl
 from helioframe.sources.tables import table
 
 POWER_NUMERIC = [c for c in fe.TASK_FEATURES["power"] if c != "cloud_type"]
-SEEDS = (42, 123, 2026)
+
 # MLlib trees stop at depth 30; deeper trees are not supported.
 MAX_DEPTH = 30
 # Deep trees grow faster when rows remember their node instead of walking
@@ -38,8 +41,6 @@ MAX_DEPTH = 30
 GROWTH = {"cacheNodeIds": True}
 # A forest's many trees take fewer passes over the rows when more nodes are split in each.
 FOREST_GROWTH = {**GROWTH, "maxMemoryInMB": 512}
-# Rows that each tree of a sky forest is fitted on, on average, unless told otherwise.
-TREE_ROWS = 1_500
 
 
 def power_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -79,7 +80,7 @@ def classifier(kind: str, seed: int, **params):
         return DecisionTreeClassifier(labelCol="y", **GROWTH, maxDepth=params.get("depth", MAX_DEPTH),
                                       minInstancesPerNode=params.get("leaf", 1), seed=seed)
     if kind == "random_forest":
-        return RandomForestClassifier(labelCol="y", **GROWTH, numTrees=params.get("trees", 200),
+        return RandomForestClassifier(labelCol="y", **FOREST_GROWTH, numTrees=params.get("trees", 200),
                                       maxDepth=params.get("depth", MAX_DEPTH),
                                       minInstancesPerNode=params.get("leaf", 1),
                                       featureSubsetStrategy="sqrt", seed=seed)
@@ -91,69 +92,68 @@ def classifier(kind: str, seed: int, **params):
     raise ValueError(f"unknown classifier {kind!r}")
 
 
-def _label_index(rows: DataFrame) -> DataFrame:
-    idx = F.create_map(*[x for i, c in enumerate(SKY_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
-    return rows.withColumn("y", idx[F.col("label")])
-
-
-def _class_name(col: str = "prediction"):
-    return F.element_at(F.array(*[F.lit(c) for c in SKY_CLASSES]), F.col(col).cast("int") + 1)
+def _label_index(rows: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
+    idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
+    return rows.withColumn("y", idx[F.col(label)])
 
 
-def power_scores(rows: DataFrame, names, kind: str, seed: int, **params) -> DataFrame:
-    """Per meter test RMSE, MAE and R² of one pooled regressor."""
-    data = _assembled(rows, names)
-    model = regressor(kind, seed, **params).fit(data.filter(F.col("split") == "train"))
-    preds = model.transform(data.filter(F.col("split") == "test"))
-    return regression_metrics(preds.select("meter_id", F.col("output_power").alias("y_true"),
-                                           F.col("prediction").alias("y_pred")), ["meter_id"])
+def predictions(rows: DataFrame, names: Sequence[str], target: str, kind: str, seeds: Sequence[int],
+                classes: Sequence[str] | None = None, **params) -> DataFrame:
+    """Test predictions of one model per meter and seed: reading_id, meter_id, seed, the target and y_pred.
 
-
-def sky_scores(rows: DataFrame, names, kind: str, seed: int, tree_rows: int = TREE_ROWS, **params) -> DataFrame:
-    """Per meter test accuracy, balanced accuracy and macro F1 of one pooled classifier.
-
-    Each tree of a forest draws about ``tree_rows`` of the training rows, so the
-    size of its unpruned trees does not follow the table. On a table with more rows
-    than all trees draw together, some rows reach no tree.
+    With ``classes`` y_pred is the likeliest class, the first of equals. Meters without
+    training rows give none.
     """
-    data = _assembled(_label_index(rows), names)
-    train, estimator = data.filter(F.col("split") == "train"), classifier(kind, seed, **params)
+    large = large_groups(rows, "meter_id")
     if kind == "random_forest":
-        estimator = estimator.setSubsamplingRate(min(1.0, tree_rows / max(train.count(), 1)))
-    model = estimator.fit(train)
-    preds = model.transform(data.filter(F.col("split") == "test"))
-    return classification_metrics(preds.select("meter_id", F.col("label").alias("true_label"),
-                                               _class_name().alias("pred_label")), ["meter_id"])
-
-
-def _both_tasks(spark: SparkSession, data_dir: str, kind: str, seed: int = 42) -> DataFrame:
-    power, pnames = power_dataset(spark, data_dir)
-    sky, snames = sky_dataset(spark, data_dir)
-    reg = power_scores(power, pnames, kind, seed).select(
-        F.lit("power").alias("task"), "meter_id", "n", F.lit(None).cast("double").alias("balanced_accuracy"),
-        F.lit(None).cast("double").alias("macro_f1"), "rmse", "mae", "r2")
-    cls = sky_scores(sky, snames, kind, seed).select(
-        F.lit("sky_condition").alias("task"), "meter_id", "n", "balanced_accuracy", "macro_f1",
-        F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("mae"),
-        F.lit(None).cast("double").alias("r2"))
-    return reg.unionByName(cls).withColumn("model", F.lit(kind))
+        params = {"trees": 200 if classes else 100, **params}
+    inputs = max(1, int(len(names) ** 0.5)) if classes and kind == "random_forest" else None
+    found = predict_by_group(rows.filter(~F.col("meter_id").isin(large)), names, target, kind, seeds, classes, inputs=inputs, **params)
+    best = F.array_position("mean", F.array_max("mean")).cast("int")
+    value = F.element_at(F.array(*[F.lit(c) for c in classes]), best) if classes else F.col("mean")[0]
+    found = found.select("reading_id", "meter_id", "seed", target, value.alias("y_pred"))
+    for meter in large:
+        data = _assembled(_label_index(rows, target, classes) if classes else rows, names).filter(F.col("meter_id") == meter)
+        for seed in seeds:
+            estimator = classifier(kind, seed, **params) if classes else regressor(kind, seed, **params)
+            fitted = estimator.fit(data.filter("split = 'train'")).transform(data.filter("split = 'test'"))
+            value = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("prediction").cast("int") + 1) if classes else F.col("prediction")
+            found = found.unionByName(fitted.select("reading_id", "meter_id", F.lit(seed).cast("long").alias("seed"), target, value.alias("y_pred")))
+    return found
+
+
+def power_scores(rows: DataFrame, names: Sequence[str], kind: str, seeds: Sequence[int] = (42,), **params) -> DataFrame:
+    """Test RMSE, MAE, R² and nRMSE of output power per meter and seed."""
+    found = predictions(rows, names, "output_power", kind, seeds, **params)
+    return regression_metrics(found.withColumnRenamed("output_power", "y_true"), ["meter_id", "seed"])
+
+
+def sky_scores(rows: DataFrame, names: Sequence[str], kind: str, seeds: Sequence[int] = (42,), **params) -> DataFrame:
+    """Test accuracy, balanced accuracy and macro scores of the sky class per meter and seed."""
+    found = predictions(rows, names, "label", kind, seeds, SKY_CLASSES, **params)
+    return classification_metrics(found.withColumnsRenamed({"label": "true_label", "y_pred": "pred_label"}), ["meter_id", "seed"])
+
+
+def _both_tasks(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    power = power_scores(*power_dataset(spark, data_dir), kind)
+    sky = sky_scores(*sky_dataset(spark, data_dir), kind)
+    columns = ["task", "meter_id", "n", "balanced_accuracy", "macro_f1", "rmse", "mae", "r2", "model"]
+    both = power.withColumn("task", F.lit("power")).unionByName(sky.withColumn("task", F.lit("sky_condition")), allowMissingColumns=True)
+    return both.withColumn("model", F.lit(kind)).select(*columns)
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpruned classification and regression trees, scored per meter."""
+    """Unpruned classification and regression trees per meter."""
     return _both_tasks(spark, data_dir, "decision_tree")
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forests: 200 trees for sky class, 100 for output power, leaf size 1.
-
-    The power forest learns from all training rows, the sky forest from TREE_ROWS a tree.
-    """
+    """Random forests per meter: 200 trees for sky class, 100 for output power, unlimited depth, leaf size 1."""
     return _both_tasks(spark, data_dir, "random_forest")
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees, 100 stages, rate 0.1, depth 3, for sky class and output power."""
+    """Boosted trees per meter, 100 stages, rate 0.1, depth 3, for the three sky classes and for output power."""
     return _both_tasks(spark, data_dir, "gradient_boosting")
 
 
@@ -175,33 +175,20 @@ def _unit_scale(rows: DataFrame, names) -> DataFrame:
 def model_sweep(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Every power model and seed on each meter's split, scored and appended to the results log.
 
-    Models without a random part run once, forests once per seed.
+    Models without a random part have the same score for every seed.
     """
     rows, names = power_dataset(spark, data_dir)
-    train = rows.filter(F.col("split") == "train")
-    mean = train.groupBy("meter_id").agg(F.avg("output_power").alias("y_pred"))
-    parts = [regression_metrics(rows.filter(F.col("split") == "test").join(mean, "meter_id")
-                                .withColumnRenamed("output_power", "y_true"), ["meter_id"])
-             .withColumns({"model": F.lit("mean_baseline"), "seed": F.lit(seeds[0])}),
-             _linear_scores(rows, names, 0.0).withColumns({"model": F.lit("linear_regression"),
-                                                           "seed": F.lit(seeds[0])}),
-             _linear_scores(rows, names, 1.0).withColumns({"model": F.lit("ridge"), "seed": F.lit(seeds[0])}),
-             *(power_scores(rows, names, kind, seeds[0]).withColumns({"model": F.lit(kind), "seed": F.lit(seeds[0])})
-               for kind in ("decision_tree", "gradient_boosting"))]
-    for seed in seeds:
-        parts.append(power_scores(rows, names, "random_forest", seed).withColumns(
-            {"model": F.lit("random_forest"), "seed": F.lit(seed)}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = materialize(spark, out.select("meter_id", "model", F.col("seed").cast("long").alias("seed"), "n",
-                                        "rmse", "mae", "r2", "nrmse"), "model_sweep")
-    logged = None
-    for (model, seed) in out.select("model", "seed").distinct().collect():
-        part = scores_as_results(out.filter((F.col("model") == model) & (F.col("seed") == seed)),
-                                 "problem2", model, seed)
-        logged = part if logged is None else logged.unionByName(part)
-    rl.append_results(spark, logged, rl.log_path(spark))
+    mean = rows.filter(F.col("split") == "train").groupBy("meter_id").agg(F.avg("output_power").alias("y_pred"))
+    constant = rows.filter(F.col("split") == "test").join(mean, "meter_id").withColumnRenamed("output_power", "y_true")
+    every_seed = F.explode(F.array(*[F.lit(s).cast("long") for s in seeds]))
+    parts = {"mean_baseline": regression_metrics(constant, ["meter_id"]).withColumn("seed", every_seed),
+             "linear_regression": _linear_scores(rows, names, 0.0).withColumn("seed", every_seed),
+             "ridge": _linear_scores(rows, names, 1.0).withColumn("seed", every_seed),
+             **{kind: power_scores(rows, names, kind, seeds) for kind in ("decision_tree", "random_forest", "gradient_boosting")}}
+    columns = ["meter_id", "model", "seed", "n", "rmse", "mae", "r2", "nrmse"]
+    out = reduce(DataFrame.unionByName, (p.withColumn("model", F.lit(name)).select(*columns) for name, p in parts.items()))
+    out = materialize(spark, out, "model_sweep")
+    rl.append_results(spark, scores_as_results(out, "problem2"), rl.log_path(spark))
     return out
 
 
@@ -270,8 +257,8 @@ def feature_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
                             "ablation_leakage")
     parts = []
     for group, cols in groups.items():
-        parts.append(sky_scores(rows, cols, "random_forest", seed).withColumn("feature_group", F.lit(group)))
-    parts.append(sky_scores(leak_rows, list(names) + ["dhi", "dni", "solar_zenith_angle"], "random_forest", seed)
+        parts.append(sky_scores(rows, cols, "random_forest", [seed]).withColumn("feature_group", F.lit(group)))
+    parts.append(sky_scores(leak_rows, list(names) + ["dhi", "dni", "solar_zenith_angle"], "random_forest", [seed])
                  .withColumn("feature_group", F.lit("with_leakage")))
     out = parts[0]
     for p in parts[1:]:

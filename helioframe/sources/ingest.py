@@ -85,18 +85,18 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_raw_readings(spark, f"{data_dir.rstrip('/')}/meter_readings.parquet"),
         table(spark, data_dir, "source_files"), run_folder(spark, "readings"),
         run_folder(spark, "readings_quarantine"))
-    return stored.select("reading_id", "source_name", "meter_id", "site_id", "ts", "ghi", "clearsky_ghi",
-                         "cloud_type", "output_power", "ingested_at")
+    return stored.drop("year")
 
 
-READINGS_INGEST_SQL = """
+_VALUES_SQL = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in DOUBLE_MEASUREMENTS else c for c in MEASUREMENTS)
+
+READINGS_INGEST_SQL = f"""
 WITH ok AS (
   SELECT DISTINCT source_name FROM source_files
   WHERE list_has_all(list_transform(coalesce(header, []::VARCHAR[]), lambda t: trim(t)),
     ['Year', 'Month', 'Day', 'Hour', 'Minute', 'GHI', 'Clearsky GHI', 'Cloud Type', 'Output Power'])
 )
 SELECT reading_id, source_name, meter_id, site_id, make_timestamp(year, month, day, hour, minute, 0) AS ts,
-  ghi, clearsky_ghi, cloud_type, CASE WHEN isnan(output_power) THEN NULL ELSE output_power END AS output_power,
-  ingested_at
+  {_VALUES_SQL}, ingested_at
 FROM meter_readings WHERE source_name IN (SELECT source_name FROM ok)
 """

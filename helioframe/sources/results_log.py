@@ -2,13 +2,18 @@
 
 One row per metric of a run, 13 columns. Appends are validated against the
 stored schema, rows without a score are refused, and existing rows are
-never rewritten: new rows land as new Parquet files in the log folder.
+never rewritten. Every append writes a folder of its own, which readers see
+only once it has been renamed to its final name. An append that stopped half-way
+therefore leaves nothing behind in the log, and one that is repeated under the
+same name adds nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,48 +73,57 @@ def log_path(spark: SparkSession) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """All committed rows: those of every finished append, and Parquet files laid in the folder itself."""
+    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _hadoop_path(spark, path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file, or a folder with at least one data file (none starts with _ or .)."""
-    if not path_exists(spark, path):
-        return False
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
-    return any(not f.getPath().getName().startswith(("_", ".")) for f in files)
-
-
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    if not _has_data(spark, path):
-        return None
-    return spark.read.parquet(path).schema
+    """Columns of the stored log; None while it has no data file yet."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def append_results(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def append_results(spark: SparkSession, rows: DataFrame, path: str, run: str | None = None) -> DataFrame:
     """Validates and appends result rows; returns the rows exactly as stored.
 
-    A folder without data files, as a stopped writer leaves it, is a new log.
-    Fails when the stored log has other columns than the 13 of the schema,
-    or when any row has a NULL or NaN score.
+    ``run`` names the append. If the log already holds an append of that name, as
+    when a job is repeated after a failure, nothing is written and the rows stored
+    then are returned. A folder without data files is a new log. Fails when the
+    stored log has other columns than the 13 of the schema, or when any row has a
+    NULL or NaN score; the log is then unchanged.
     """
     stored = _stored_schema(spark, path)
     if stored is not None and [f.name for f in stored.fields] != LOG_COLUMNS:
         raise ResultsLogError(f"log at {path} has columns {[f.name for f in stored.fields]}")
-    new = conform(rows).persist()
-    bad = new.filter(F.col("score").isNull() | F.isnan("score")).limit(1).count()
-    if bad:
-        new.unpersist()
-        raise ResultsLogError("results without a score cannot be logged")
-    new.write.mode("append").parquet(path)
-    return new
+    final = f"{path}/runs/{run or uuid.uuid4().hex}"
+    if not path_exists(spark, final):
+        # Spark passes over folders whose name begins with an underscore.
+        pending = f"{path}/runs/_{uuid.uuid4().hex}"
+        conform(rows).write.parquet(pending)
+        source = _hadoop_path(spark, pending)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        if not spark.read.schema(LOG_SCHEMA).parquet(pending).filter("score is null or isnan(score)").isEmpty():
+            source.getFileSystem(conf).delete(source, True)
+            raise ResultsLogError("results without a score cannot be logged")
+        jvm = spark.sparkContext._jvm
+        options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        # Unlike a plain rename, this one fails if another append took the name meanwhile.
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf).rename(source, _hadoop_path(spark, final), options)
+    return spark.read.schema(LOG_SCHEMA).parquet(final)
 
 
 def create_log(spark: SparkSession, path: str) -> str:

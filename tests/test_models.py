@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from helioframe.operators import logistic
+from helioframe.operators import groups, logistic
 from helioframe.operators import network as nn
 from helioframe.operators.neighbours import knn_graph
 from helioframe.plans import trees
@@ -182,9 +182,21 @@ def test_power_forest_learns_from_all_rows(spark, monkeypatch):
         estimator.fit = lambda train: fitted.append(fit(train)) or fitted[-1]
         return estimator
     monkeypatch.setattr(trees, "regressor", watched)
+    monkeypatch.setattr(groups, "GROUP_ROWS", 5_000)
     rng = np.random.default_rng(4)
-    rows = [(1, "test" if k % 10 == 0 else "train", *map(float, rng.random(4))) for k in range(8_000)]
-    rows = spark.createDataFrame(rows, "meter_id long, split string, output_power double, a double, b double, c double")
-    assert trees.power_scores(rows, ["a", "b", "c"], "random_forest", 1, trees=2).count() == 1
+    rows = [(k, 1, "test" if k % 10 == 0 else "train", *map(float, rng.random(4))) for k in range(8_000)]
+    rows = spark.createDataFrame(rows, "reading_id long, meter_id long, split string, output_power double, a double, b double, c double")
+    assert trees.power_scores(rows, ["a", "b", "c"], "random_forest", [1], trees=2).count() == 1
     # A bootstrap of 7,200 rows holds about 4,550 different ones, and each gets nearly a leaf of its own.
     assert all(tree.numNodes > 7_000 for tree in fitted[0].trees)
+
+
+def test_meter_without_training_rows_has_no_probabilities(spark, small_dir, tmp_path):
+    from helioframe.plans.classification import logistic_regression
+    readings = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    meter = readings.agg(F.min("meter_id")).first()[0]
+    known = readings.filter((F.col("meter_id") == meter) & F.col("output_power").isNotNull() & (F.col("clearsky_ghi") > 0) & F.col("ghi").isNotNull())
+    lone = known.na.drop().limit(1).withColumns({"meter_id": F.lit(-1).cast("long"), "reading_id": F.lit(-1).cast("long")})
+    readings.filter(F.col("meter_id") == meter).unionByName(lone).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    got = logistic_regression(spark, str(tmp_path)).collect()
+    assert got and all(r.reading_id != -1 and abs(r.p_clear + r.p_partly + r.p_overcast - 1) < 1e-9 for r in got)

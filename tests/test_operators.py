@@ -277,3 +277,45 @@ def test_upsert_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
     stored = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
     stored.repartition(3).write.parquet(f"{tmp_path}/meter_readings.parquet")
     assert readings_upsert(spark, str(tmp_path)).count() == readings_upsert(spark, small_dir).count() > 0
+
+
+def test_results_log_shows_finished_appends_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    row = {"problem": "problem2", "model": "ridge", "dataset": "d", "seed": 42, "metric": "rmse", "logged_at": dt.datetime(2025, 1, 2)}
+    first = rl.records_frame(spark, [{**row, "score": 1.0}, {**row, "score": 1.0}])
+    assert rl.append_results(spark, first, log, run="monday").count() == 2
+    # A job repeated after a failure finds its rows there; one that stopped while writing has left an unfinished folder.
+    assert rl.append_results(spark, first, log, run="monday").count() == 2
+    first.write.parquet(f"{log}/runs/_unfinished")
+    second = rl.append_results(spark, rl.records_frame(spark, [{**row, "score": 2.0}]), log)
+    assert [r.score for r in second.collect()] == [2.0]
+    assert sorted(r.score for r in rl.read_log(spark, log).collect()) == [1.0, 1.0, 2.0]
+    with pytest.raises(rl.ResultsLogError):
+        rl.append_results(spark, rl.records_frame(spark, [{**row, "score": float("nan")}]), log)
+    assert rl.read_log(spark, log).count() == 3
+
+
+def test_jobs_log_scores_after_results_were_appended(small_dir, tmp_path, spark):
+    """The order that once left the session's log without a readable file."""
+    from helioframe.plans import evaluation, forecasting
+    spark.conf.set("helioframe.results.log", str(tmp_path / "session_log"))
+    try:
+        appended = evaluation.results_append(spark, small_dir)
+        assert appended.columns == rl.LOG_COLUMNS and appended.count() > 0
+        scores = forecasting.persistence_forecast(spark, small_dir)
+        logged = rl.read_log(spark, str(tmp_path / "session_log"))
+        assert logged.select("dataset").distinct().count() == scores.count()
+    finally:
+        spark.conf.unset("helioframe.results.log")
+
+
+def test_persistence_forecast_log_holds_its_own_rows(spark, small_dir):
+    from helioframe.plans import forecasting
+    scores = {f"meter_{r.meter_id}": r for r in forecasting.persistence_forecast(spark, small_dir).collect()}
+    rows = forecasting.persistence_forecast_log(spark, small_dir).collect()
+    expected = {(d, s, m): getattr(r, m) for d, r in scores.items() for s in (42, 123, 2026) for m in ("rmse", "mae", "nrmse", "r2")
+                if getattr(r, m) is not None}
+    assert {(r.dataset, r.seed, r.metric): r.score for r in rows} == expected and len(rows) == len(expected)
+    for r in rows:
+        assert r.experiment_id == f"problem2_{r.dataset}_persistence_baseline_seed{r.seed}_{r.logged_at:%Y%m%dT%H%M%SZ}"
+        assert (r.parameters, r.target_city) == ("{}", None)
