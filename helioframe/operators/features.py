@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.functions.expressions import clear_sky_index, cyclical_time_columns
@@ -159,24 +159,26 @@ def regime_label(value: str = "output_power", low: str = "low", high: str = "hig
             .when(v.isNotNull(), F.lit("Medium")))
 
 
+WINDOW_BLOCK = 512
+
+
 def sequence_windows(scaled: DataFrame, features: Sequence[str], target: str = "output_power",
-                     k: int = 12, series: Sequence[str] = SERIES) -> DataFrame:
+                     k: int = 12, series: Sequence[str] = SERIES, keep: Sequence[str] = ()) -> DataFrame:
     """Windows of the k preceding rows' feature arrays, per series and split part.
 
-    Each row is copied forward to the k positions it precedes and regrouped
-    there, one shuffle of a narrow table with no whole-series task. A part
-    of n rows yields max(n - k, 0) windows; windows never cross the cut.
+    Every part is cut into blocks of consecutive rows, and the last k rows of a
+    block are also sent to the next one, where windows are then built without any
+    other copies. A part of n rows yields max(n - k, 0) windows; windows never cross
+    the split. ``keep`` names further columns of the windows' own rows to return.
     """
-    series = list(series)
+    series, place = list(series), F.col("_p") - 1
     part_pos = F.when(F.col("split") == "train", F.col("pos")).otherwise(F.col("pos") - F.col("cut"))
-    rows = scaled.withColumn("_p", part_pos)
-    f = F.array(*[F.col(c).cast("double") for c in features])
-    copies = (rows.select(*series, "split", "_p", f.alias("_f"))
-              .withColumn("_o", F.explode(F.sequence(F.lit(1), F.lit(k))))
-              .select(*series, "split", (F.col("_p") + F.col("_o")).alias("_p"),
-                      F.struct(F.col("_o"), F.col("_f")).alias("_e")))
-    grouped = copies.groupBy(*series, "split", "_p").agg(F.collect_list("_e").alias("_w"))
-    ordered = F.transform(F.array_sort(F.col("_w"), lambda a, b: b["_o"] - a["_o"]), lambda e: e["_f"])
-    return (rows.filter(F.col("_p") > k).join(grouped, [*series, "split", "_p"])
-            .withColumn("features", ordered)
-            .select("reading_id", *series, "split", "features", F.col(target).alias("target")))
+    size = max(WINDOW_BLOCK, k)
+    rows = scaled.select("reading_id", *series, "split", part_pos.alias("_p"), F.array(*[F.col(c).cast("double") for c in features]).alias("_f"),
+                         F.col(target).alias("target"), *keep)
+    own = F.floor(place / size)
+    rows = rows.withColumn("_b", F.explode(F.when(place % size >= size - k, F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy(*series, "split", "_b").orderBy("_p").rowsBetween(-k, -1)
+    return (rows.withColumn("features", F.collect_list("_f").over(before))
+            .filter((F.col("_b") == own) & (F.col("_p") > k))
+            .select("reading_id", *series, "split", "features", "target", *keep))

@@ -1,12 +1,11 @@
-"""Small dense networks trained data-parallel, one network per group.
-
-Every epoch is one pass over the rows: each partition computes, per group,
-the gradient of the loss on its fitting rows and the loss on its validation
-rows with NumPy; a grouped pandas function adds the partial sums up; the
-driver keeps only the weights and Adam moments of each group (a few
-thousand numbers) and broadcasts them for the next epoch. Training stops
-per group after ``patience`` epochs without a strictly lower validation
-loss and keeps the best weights.
+"""Small networks, one per group of rows, trained side by side.
+
+A group whose rows fit in a task is trained there in small shuffled batches with
+Adam. Larger groups are trained together, one pass over the distributed rows per
+epoch: every partition adds up the gradient of its rows, the sums are added up
+in two steps, and the driver moves the weights. Training stops after ``patience``
+epochs without a strictly lower validation loss and keeps the best weights. The
+driver holds the weights of each group (a few thousand numbers), never rows.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helioframe.session import ship_package
+from helioframe.operators.groups import large_groups
+from helioframe.session import materialize, ship_package
 
 
 @dataclass
@@ -123,98 +123,144 @@ _PARTIAL = T.StructType([T.StructField("g", T.StringType()), T.StructField("grad
 _TOTAL = _PARTIAL
 
 
-def _epoch_partials(bc, spec: NetSpec, epoch: int, seed: int, frozen: dict):
+def _adam(grad, m, v, step, b1=0.9, b2=0.999, eps=1e-8):
+    """Updates the moments in place and returns the direction to move the weights in."""
+    m += (1 - b1) * (grad - m)
+    v += (1 - b2) * (grad * grad - v)
+    return m / (1 - b1 ** step) / (np.sqrt(v / (1 - b2 ** step)) + eps)
+
+
+def _gradient(spec, flat: np.ndarray, x, y, frozen: Sequence[int], rng) -> np.ndarray:
+    params = _unflat(spec, flat)
+    acts, masks = forward(spec, params, x, rng)
+    grads = backward(spec, params, acts, masks, _loss_grad(spec, acts[-1], y)[1])
+    for i in frozen:
+        grads[2 * i], grads[2 * i + 1] = np.zeros_like(grads[2 * i]), np.zeros_like(grads[2 * i + 1])
+    return _flat(grads)
+
+
+def _loss(spec, flat: np.ndarray, x, y) -> float:
+    return _loss_grad(spec, forward(spec, _unflat(spec, flat), x)[0][-1], y)[0] if len(x) else 0.0
+
+
+_HISTORY = "g string, epoch int, fit_loss double, val_loss double"
+
+
+def _train_in_task(spec, seed: int, lr: float, batch: int, max_epochs: int, patience: int | None, start, frozen: dict):
+    """Trains one group on its rows; its history has the kept weights in the row of their epoch."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf["g"].iloc[0]
+        pdf = pdf.sort_values("order", kind="stable")
+        x, y, fit = np.stack(pdf["x"].to_numpy()).astype(float), _targets(spec, pdf), pdf["role"].to_numpy() == "fit"
+        (x, y), (vx, vy) = (x[fit], y[fit]), (x[~fit], y[~fit])
+        flat = np.array(start.value[g] if g in start.value else _flat(spec.init(seed, g)), float)
+        m, v, step = np.zeros_like(flat), np.zeros_like(flat), 0
+        rows, best, since = [], np.inf, 0
+        rng = np.random.default_rng([seed, zlib.crc32(g.encode())])
+        for epoch in range(1, max_epochs + 1):
+            order = rng.permutation(len(x))
+            for at in range(0, len(x), batch):
+                part, step = order[at:at + batch], step + 1
+                flat -= lr * _adam(_gradient(spec, flat, x[part], y[part], frozen.get(g, frozen.get(None, ())), rng) / len(part), m, v, step)
+            fit_loss = _loss(spec, flat, x, y) / max(len(x), 1)
+            val_loss = _loss(spec, flat, vx, vy) / len(vx) if len(vx) else fit_loss
+            rows.append([g, epoch, fit_loss, val_loss, None])
+            since += 1
+            if patience is None or val_loss < best or epoch == 1:
+                best, since, kept, weights = val_loss, 0, epoch, flat.copy()
+            elif since >= patience:
+                break
+        rows[kept - 1][-1] = weights
+        return pd.DataFrame(rows, columns=["g", "epoch", "fit_loss", "val_loss", "weights"])
+    return run
+
+
+_PARTIAL = "g string, grad array<double>, fit_loss double, fit_n double, val_loss double, val_n double"
+_SUMS = ["fit_loss", "fit_n", "val_loss", "val_n"]
+
+
+def _epoch_partials(bc, spec, epoch: int, seed: int, frozen: dict):
+    """Gradient and losses of every group over one partition."""
     def run(batches):
-        weights = bc.value
+        weights, totals = bc.value, {}
         for b, pdf in enumerate(batches):
             for g, part in pdf.groupby("g", sort=False):
                 if g not in weights:
                     continue
-                params = _unflat(spec, np.asarray(weights[g]))
-                x = np.stack(part["x"].to_numpy()).astype(float)
-                y = _targets(spec, part)
+                flat, x, y = np.asarray(weights[g]), np.stack(part["x"].to_numpy()).astype(float), _targets(spec, part)
                 fit = part["role"].to_numpy() == "fit"
-                out = {"g": g, "grad": None, "fit_loss": 0.0, "fit_n": 0.0, "val_loss": 0.0, "val_n": 0.0}
+                total = totals.setdefault(g, {"grad": np.zeros(len(flat)), **dict.fromkeys(_SUMS, 0.0)})
                 if fit.any():
                     rng = np.random.default_rng([seed, epoch, b, zlib.crc32(g.encode())])
-                    acts, masks = forward(spec, params, x[fit], rng)
-                    loss, gout = _loss_grad(spec, acts[-1], y[fit])
-                    grads = backward(spec, params, acts, masks, gout)
-                    for i in frozen.get(g, []):
-                        grads[2 * i] = np.zeros_like(grads[2 * i])
-                        grads[2 * i + 1] = np.zeros_like(grads[2 * i + 1])
-                    out.update(grad=_flat(grads), fit_loss=loss, fit_n=float(fit.sum()))
-                if (~fit).any():
-                    acts, _ = forward(spec, params, x[~fit])
-                    loss, _ = _loss_grad(spec, acts[-1], y[~fit])
-                    out.update(val_loss=loss, val_n=float((~fit).sum()))
-                if out["grad"] is None:
-                    out["grad"] = np.zeros(len(weights[g]))
-                yield pd.DataFrame([out])
+                    total["grad"] += _gradient(spec, flat, x[fit], y[fit], frozen.get(g, frozen.get(None, ())), rng)
+                for name, which in (("fit", fit), ("val", ~fit)):
+                    total[f"{name}_loss"] += _loss(spec, flat, x[which], y[which])
+                    total[f"{name}_n"] += float(which.sum())
+        yield pd.DataFrame([{"g": g, **total} for g, total in totals.items()], columns=["g", "grad", *_SUMS])
     return run
 
 
 def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    grad = np.sum(np.stack(pdf["grad"].to_numpy()), axis=0)
-    return pd.DataFrame([{"g": pdf["g"].iloc[0], "grad": grad, "fit_loss": pdf["fit_loss"].sum(),
-                          "fit_n": pdf["fit_n"].sum(), "val_loss": pdf["val_loss"].sum(),
-                          "val_n": pdf["val_n"].sum()}])
+    return pd.DataFrame([{"g": pdf["g"].iloc[0], "grad": np.sum(np.stack(pdf["grad"].to_numpy()), axis=0), **pdf[_SUMS].sum()}])
+
+
+def _train_spread(data: DataFrame, spec, groups: list[str], seed: int, lr: float, max_epochs: int, patience: int | None,
+                  start: dict, frozen: dict) -> tuple[dict, list[tuple]]:
+    """Full-batch Adam for groups that no task can hold: one Spark job per epoch moves all of them."""
+    spark = data.sparkSession
+    weights = {g: np.array(start[g] if g in start else _flat(spec.init(seed, g)), float) for g in groups}
+    moments = {g: (np.zeros_like(w), np.zeros_like(w)) for g, w in weights.items()}
+    best, history, active = {g: (np.inf, 0, w.copy()) for g, w in weights.items()}, [], set(groups)
+    for epoch in range(1, max_epochs + 1):
+        if not active:
+            break
+        bc = spark.sparkContext.broadcast({g: weights[g] for g in active})
+        parts = data.mapInPandas(_epoch_partials(bc, spec, epoch, seed, frozen), _PARTIAL)
+        # Partitions are added up in lots first, so that no task gathers them all.
+        lots = parts.withColumn("lot", F.spark_partition_id() % 64).groupBy("g", "lot").applyInPandas(_sum_partials, _PARTIAL)
+        totals = lots.groupBy("g").applyInPandas(_sum_partials, _PARTIAL).toPandas()
+        bc.unpersist()
+        for t in totals.to_dict("records"):
+            g, n = t["g"], max(t["fit_n"], 1.0)
+            val = t["val_loss"] / t["val_n"] if t["val_n"] else t["fit_loss"] / n
+            history.append((g, epoch, t["fit_loss"] / n, val))
+            if val < best[g][0]:
+                best[g] = (val, epoch, weights[g].copy())
+            elif patience is not None and epoch - best[g][1] >= patience:
+                active.discard(g)
+            weights[g] = weights[g] - lr * _adam(np.asarray(t["grad"]) / n, *moments[g], epoch)
+    return {g: best[g][2] if patience is not None else weights[g] for g in groups}, history
 
 
 def train(rows: DataFrame, spec: NetSpec, group: str = "g", seed: int = 42, lr: float = 1e-3,
           max_epochs: int = 100, patience: int | None = 10, start: dict | None = None,
-          frozen_layers: Sequence[int] | dict = ()) -> tuple[dict, DataFrame]:
-    """Full-batch Adam per group on rows with columns (group, x array, y array, role).
+          frozen_layers: Sequence[int] | dict = (), batch: int = 64) -> tuple[dict, DataFrame]:
+    """One network per group, fitted with Adam on rows with columns (group, x array, y array, role).
 
     ``role`` is 'fit' for rows that drive the gradient and 'val' for rows
     that only measure the loss used for early stopping. ``start`` gives
     initial weights per group and ``frozen_layers`` the layers kept fixed
     (for all groups, or per group as a dict). Returns the best weights per
-    group and the loss history (group, epoch, fit and val loss).
+    group (the last with ``patience`` None) and the loss history (group, epoch,
+    mean fit and val loss after it).
     """
     spark = rows.sparkSession
     ship_package(spark)
-    data = rows.select(F.col(group).cast("string").alias("g"), "x", "y", "role").persist()
-    groups = [r[0] for r in data.select("g").distinct().collect()]
-    weights = {g: (np.asarray(start[g]) if start and g in start else _flat(spec.init(seed, g))) for g in groups}
-    m = {g: np.zeros_like(w) for g, w in weights.items()}
-    v = {g: np.zeros_like(w) for g, w in weights.items()}
-    best = {g: (np.inf, w.copy()) for g, w in weights.items()}
-    waited = {g: 0 for g in groups}
-    active = set(groups)
-    history = []
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    for epoch in range(1, max_epochs + 1):
-        if not active:
-            break
-        bc = spark.sparkContext.broadcast({g: weights[g] for g in active})
-        frozen = frozen_layers if isinstance(frozen_layers, dict) else {g: list(frozen_layers) for g in groups}
-        parts = data.mapInPandas(_epoch_partials(bc, spec, epoch, seed, frozen), _PARTIAL)
-        totals = parts.groupBy("g").applyInPandas(_sum_partials, _TOTAL).toPandas()
-        bc.unpersist()
-        for t in totals.to_dict("records"):
-            g = t["g"]
-            if g not in active:
-                continue
-            n = max(t["fit_n"], 1.0)
-            grad = np.asarray(t["grad"]) / n
-            m[g] = b1 * m[g] + (1 - b1) * grad
-            v[g] = b2 * v[g] + (1 - b2) * grad * grad
-            mh, vh = m[g] / (1 - b1 ** epoch), v[g] / (1 - b2 ** epoch)
-            val = t["val_loss"] / t["val_n"] if t["val_n"] > 0 else t["fit_loss"] / n
-            history.append((g, epoch, t["fit_loss"] / n, val))
-            if val < best[g][0]:
-                best[g] = (val, weights[g].copy())
-                waited[g] = 0
-            else:
-                waited[g] += 1
-                if patience is not None and waited[g] >= patience:
-                    active.discard(g)
-            weights[g] = weights[g] - lr * mh / (np.sqrt(vh) + eps)
-    data.unpersist()
-    final = {g: (best[g][1] if patience is not None else weights[g]) for g in groups}
-    hist = spark.createDataFrame(history, "g string, epoch int, fit_loss double, val_loss double")
-    return final, hist
+    # Batches are drawn from rows in an order of their own, so that a repeated task draws the same.
+    order = F.xxhash64("x", "y", "role")
+    data = materialize(spark, rows.select(F.col(group).cast("string").alias("g"), "x", "y", "role", order.alias("order")), "network_rows")
+    large, start = large_groups(data, "g"), start or {}
+    frozen = frozen_layers if isinstance(frozen_layers, dict) else {None: tuple(frozen_layers)}
+    fitted = data.filter(~F.col("g").isin(large)).groupBy("g").applyInPandas(
+        _train_in_task(spec, seed, lr, batch, max_epochs, patience, spark.sparkContext.broadcast(start), frozen), f"{_HISTORY}, weights array<double>")
+    fitted = materialize(spark, fitted, "network_history")
+    weights = {g: np.asarray(w) for g, w in fitted.filter("weights is not null").select("g", "weights").toPandas().itertuples(index=False)}
+    history = fitted.drop("weights")
+    if large:
+        more, losses = _train_spread(data.filter(F.col("g").isin(large)), spec, large, seed, lr, max_epochs, patience, start, frozen)
+        weights |= more
+        history = history.unionByName(spark.createDataFrame(losses, _HISTORY))
+    return weights, history
 
 
 def predict(rows: DataFrame, spec: NetSpec, weights: dict, group: str, out_col: str = "out",

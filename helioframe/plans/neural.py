@@ -1,8 +1,7 @@
 """Network jobs: dense regressors and classifiers, autoencoders and cross-site transfer.
 
-Each meter (or each meter × seed × size cell) trains its own small network;
-all of them train together, one distributed pass per epoch. Weights stay
-per group on the driver; rows never leave their partitions.
+Each meter (or each meter × seed × size cell) trains its own small network, all of
+them side by side. Weights stay per group on the driver, rows never reach it.
 """
 
 from __future__ import annotations
@@ -18,13 +17,14 @@ from helioframe.operators import linear as lin
 from helioframe.operators import network as nn
 from helioframe.operators.metrics import classification_metrics, regression_metrics
 from helioframe.operators.splits import few_shot_sample
-from helioframe.plans.classification import sky_dataset
+from helioframe.plans.classification import cloud_codes_seen, sky_dataset
 from helioframe.plans.datasets import split_readings
 from helioframe.plans.modeling import PCA_FEATURES
+from helioframe.plans.forecasting import SEEDS, scores_as_results
 from helioframe.plans.trees import POWER_NUMERIC, power_dataset
-from helioframe.session import materialize
+from helioframe.session import materialize, run_folder
+from helioframe.sources import results_log as rl
 
-SEEDS = (42, 123, 2026)
 
 
 def _roles(rows: DataFrame, val_frac: float = 0.2) -> DataFrame:
@@ -51,6 +51,45 @@ def mlp_regressor(spark: SparkSession, data_dir: str, seed: int = 42, hidden: in
     return scores.join(epochs, "meter_id").select("meter_id", "n", "rmse", "mae", "r2", "epochs")
 
 
+def _per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Copies of the rows for every seed; ``cell`` names the meter and the seed."""
+    rows = rows.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("long") for s in seeds])))
+    return rows.withColumn("cell", F.concat_ws(":", "meter_id", "seed"))
+
+
+def _cell_columns(cell: str = "g") -> list:
+    return [F.split(cell, ":")[0].cast("long").alias("meter_id"), F.split(cell, ":")[1].cast("long").alias("seed")]
+
+
+def training_history(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS, hidden: int = 32) -> DataFrame:
+    """Loss of every training epoch of each meter's power network, also written as CSV.
+
+    Networks fit the first 80% of a meter's training rows and are watched on the rest;
+    losses are mean squared errors in kW². ``constant_loss`` is that of forecasting the
+    fitted rows' mean, so a network whose best validation loss isn't well below it has
+    learned nothing. Meters without rows on either side give none.
+    """
+    fitted_on = "split = 'train' and pos <= floor(cast(cut as double) * 0.8d)"
+    rows, names = power_dataset(spark, data_dir, fitted_on)
+    rows = _roles(rows).filter("role <> 'test'")
+    fitted = F.when(F.col("role") == "fit", F.col("output_power"))
+    stats = rows.groupBy("meter_id").agg(F.avg(fitted).alias("mean"), F.stddev_pop(fitted).alias("spread"), F.count_if(F.col("role") == "val").alias("n_val"))
+    stats = stats.filter("mean is not null and n_val > 0").withColumn("spread", F.expr("if(spread = 0, 1, spread)")).drop("n_val")
+    data = rows.join(stats, "meter_id").withColumns({
+        "x": F.array(*names), "y": F.array((F.col("output_power") - F.col("mean")) / F.col("spread"))})
+    _, history = nn.train(_per_seed(data, seeds), nn.NetSpec([len(names), hidden, hidden, 1], "mse"), "cell")
+    constant = data.filter("role = 'val'").groupBy("meter_id", "spread").agg(F.avg(F.pow(F.col("output_power") - F.col("mean"), 2)).alias("constant_loss"))
+    losses = history.select(*_cell_columns(), "epoch", "fit_loss", "val_loss").join(constant, "meter_id")
+    kept = losses.groupBy("meter_id", "seed").agg(F.min_by("epoch", F.struct("val_loss", "epoch")).alias("kept"))
+    area = F.col("spread") * F.col("spread")
+    out = losses.join(kept, ["meter_id", "seed"]).select(
+        "meter_id", "seed", "epoch", (F.col("fit_loss") * area).alias("train_loss"), (F.col("val_loss") * area).alias("val_loss"),
+        (F.col("epoch") == F.col("kept")).alias("is_best"), "constant_loss")
+    path = run_folder(spark, "training_history")
+    out.write.option("header", True).csv(path)
+    return spark.read.option("header", True).schema(out.schema).csv(path)
+
+
 def mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, hidden: int = 32,
                    dropout: float = 0.2) -> DataFrame:
     """Two-layer ReLU network with dropout for the sky class per meter, trained with Adam."""
@@ -99,7 +138,6 @@ def autoencoder(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2, 5
 
 def _source_scaled(spark: SparkSession, data_dir: str, source: int) -> tuple[DataFrame, list[str], DataFrame]:
     """Every meter's power rows scaled with the source meter's training statistics."""
-    from helioframe.plans.classification import cloud_codes_seen
     split = lin.complete_rows(split_readings(spark, data_dir).withColumns(fe.cyclical_time_columns()),
                               POWER_NUMERIC + ["cloud_type"])
     src_train = split.filter((F.col("meter_id") == source) & (F.col("split") == "train"))
@@ -173,7 +211,7 @@ def transfer_runs(spark: SparkSession, data_dir: str, ks: Sequence[int], source:
     start = {c: weights[str(source)] for c, v in names_of.items() if v != "fresh"}
     frozen = {c: ([0] if v == "fine_tuned_frozen" else []) for c, v in names_of.items()}
     tuned, _ = nn.train(fit_rows, spec, "cell", seed, max_epochs=epochs, patience=None, start=start,
-                        frozen_layers=frozen)
+                        frozen_layers=frozen, batch=16)
     grid = fit_rows.select("meter_id", "k", "variant", "cell").distinct()
     test = targets.filter(F.col("split") == "test").join(grid, "meter_id")
     preds = nn.predict(test, spec, tuned, "cell")
@@ -201,41 +239,47 @@ def transfer_study(spark: SparkSession, data_dir: str, ks: Sequence[int] = (10,
     return runs.join(gains.select("target_meter_id", "k", "gain"), ["target_meter_id", "k"], "left")
 
 
-def gru_forecast(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 42, hidden: int = 32) -> DataFrame:
-    """Recurrent forecast of the next output power from the previous twelve scaled rows, per meter.
+def recurrent_forecasts(spark: SparkSession, data_dir: str, seeds: Sequence[int], steps: int = 12, hidden: int = 32) -> DataFrame:
+    """Forecasts of every test reading from the twelve readings before it, per meter and seed.
 
-    The target is standardized on the fitting rows (the first 80% of the
-    training windows) and inverted before scoring; test windows are scored
-    beside the persistence forecast on the same rows.
+    Each step has the inputs of the power task and the output power, standardized on
+    the training rows; a missing input counts as the training mean. The first 80% of the
+    training windows are fitted, the rest decide when to stop. Returns meter_id, seed,
+    y_true, y_pred and last_value, the newest output in the window.
     """
-    from helioframe.plans.features import SEQUENCE_FEATURES
-    split = split_readings(spark, data_dir)
+    split = split_readings(spark, data_dir).withColumns(fe.cyclical_time_columns())
     train = split.filter(F.col("split") == "train")
-    cols = ["temperature", "relative_humidity", "wind_speed"]
-    scaled = fe.apply_scaler(split, fe.fit_scaler(train, cols), cols)
-    scaled = fe.scale_target(scaled, fe.fit_target_scaler(train))
-    windows = fe.sequence_windows(scaled, SEQUENCE_FEATURES, k=k)
-    flat = F.flatten("features")
-    complete = F.forall(flat, lambda v: v.isNotNull())
-    rows = (windows.join(split.select("reading_id", "pos", "cut"), "reading_id")
-            .filter(complete).withColumn("x", flat))
-    rows = materialize(spark, _roles(rows), "gru_windows")
-    fit = rows.filter(F.col("role") == "fit")
-    ystats = fit.groupBy("meter_id").agg(F.avg("target").alias("_m"), F.stddev_pop("target").alias("_s")) \
-        .withColumn("_s", F.when((F.col("_s") == 0) | F.col("_s").isNull(), F.lit(1.0)).otherwise(F.col("_s")))
-    data = rows.join(ystats, "meter_id").withColumn("y", F.array((F.col("target") - F.col("_m")) / F.col("_s")))
-    spec = nn.GruSpec(steps=k, features=len(SEQUENCE_FEATURES), hidden=hidden)
-    weights, _ = nn.train(data.filter(F.col("role") != "test"), spec, "meter_id", seed)
-    preds = nn.predict(data.filter(F.col("role") == "test"), spec, weights, "meter_id")
-    preds = preds.withColumn("y_pred", F.col("out")[0] * F.col("_s") + F.col("_m"))
-    gru = regression_metrics(preds.select("meter_id", F.col("target").alias("y_true"), "y_pred"), ["meter_id"])
-    last = F.element_at(F.element_at("features", -1), -1)
-    stats = fe.fit_target_scaler(train)
-    persist = preds.join(stats, "meter_id").select(
-        "meter_id", F.col("target").alias("y_true"),
-        (last * F.col("output_power_std") + F.col("output_power_mean")).alias("y_pred"))
-    base = regression_metrics(persist, ["meter_id"]).select("meter_id", F.col("rmse").alias("persistence_rmse"))
-    return gru.join(base, "meter_id").select("meter_id", "n", "rmse", "mae", "r2", "persistence_rmse")
+    codes, columns = cloud_codes_seen(train), [*POWER_NUMERIC, "output_power"]
+    stats = fe.fit_scaler(train, columns)
+    scaled = fe.one_hot_wide(fe.apply_scaler(split, stats, columns), codes)
+    names = [f"{c}_z" for c in columns] + [f"cloud_type_{c}" for c in codes]
+    scaled = scaled.withColumns({n: F.coalesce(F.col(n), F.lit(0.0)) for n in names if n != "output_power_z"})
+    windows = fe.sequence_windows(scaled, names, k=steps, keep=["pos", "cut", "output_power_z"])
+    rows = _roles(windows).withColumns({"x": F.flatten("features"), "y": F.array("output_power_z")})
+    rows = materialize(spark, rows.drop("features"), "recurrent_windows")
+    spec = nn.GruSpec(steps=steps, features=len(names), hidden=hidden)
+    weights, _ = nn.train(_per_seed(rows.filter("role <> 'test'"), seeds), spec, "cell", lr=3e-3)
+    preds = nn.predict(_per_seed(rows.filter("role = 'test'"), seeds), spec, weights, "cell")
+    mean, spread = F.col("output_power_mean"), F.col("output_power_std")
+    newest = F.col("x")[F.lit((steps - 1) * len(names) + len(columns) - 1)]
+    return preds.join(stats, "meter_id").select(
+        "meter_id", "seed", F.col("target").alias("y_true"), (F.col("out")[0] * spread + mean).alias("y_pred"), (newest * spread + mean).alias("last_value"))
+
+
+def gru_forecast_scores(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """How well a recurrent network forecasts each meter's next output, beside repeating the last reading."""
+    preds = materialize(spark, recurrent_forecasts(spark, data_dir, seeds), "recurrent_forecasts")
+    keys, metrics = ["meter_id", "seed"], ["rmse", "mae", "r2"]
+    scores = regression_metrics(preds, keys)
+    last = regression_metrics(preds, keys, p="last_value").select(*keys, *(F.col(m).alias(f"persistence_{m}") for m in metrics))
+    scores = materialize(spark, scores.join(last, keys), "recurrent_scores")
+    rl.append_results(spark, scores_as_results(scores.withColumn("model", F.lit("gru")), "problem2", '{"steps": 12}'), rl.log_path(spark))
+    return scores.select(*keys, "n", *metrics, *(f"persistence_{m}" for m in metrics))
+
+
+def gru_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Recurrent forecast of every test reading of each meter, beside its true output."""
+    return recurrent_forecasts(spark, data_dir, [seed])
 
 
 def downstream_representation(spark: SparkSession, data_dir: str, seed: int = 42, pca_sizes=(2, 5),

@@ -43,11 +43,11 @@ GROWTH = {"cacheNodeIds": True}
 FOREST_GROWTH = {**GROWTH, "maxMemoryInMB": 512}
 
 
-def power_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Split rows of the power task, scaled per meter on training rows and one-hot encoded."""
+def power_dataset(spark: SparkSession, data_dir: str, fitted_on: str = "split = 'train'") -> tuple[DataFrame, list[str]]:
+    """Split rows of the power task, scaled per meter on the rows ``fitted_on`` selects and one-hot encoded."""
     split = split_readings(spark, data_dir).withColumns(fe.cyclical_time_columns())
     split = lin.complete_rows(split, POWER_NUMERIC + ["cloud_type"])
-    train = split.filter(F.col("split") == "train")
+    train = split.filter(fitted_on)
     codes = cloud_codes_seen(train)
     scaled = fe.apply_scaler(split, fe.fit_scaler(train, POWER_NUMERIC), POWER_NUMERIC)
     encoded = fe.one_hot_wide(scaled, codes)
