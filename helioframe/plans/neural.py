@@ -27,7 +27,7 @@ from helioframe.sources import results_log as rl
 
 
 
-def _roles(rows: DataFrame, val_frac: float = 0.2) -> DataFrame:
+def roles(rows: DataFrame, val_frac: float = 0.2) -> DataFrame:
     """Training rows split again by time: the first 80% fit, the rest validate; test rows score."""
     fit_cut = F.floor(F.col("cut").cast("double") * F.lit(1.0 - val_frac))
     return rows.withColumn("role", F.when(F.col("split") == "test", "test")
@@ -39,7 +39,7 @@ def mlp_regressor(spark: SparkSession, data_dir: str, seed: int = 42, hidden: in
     rows, names = power_dataset(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     stats = fe.fit_target_scaler(train)
-    data = _roles(fe.scale_target(rows, stats)).withColumns({
+    data = roles(fe.scale_target(rows, stats)).withColumns({
         "x": F.array(*[F.col(c) for c in names]), "y": F.array(F.col("y_z"))})
     spec = nn.NetSpec([len(names), hidden, hidden, 1], "mse")
     weights, hist = nn.train(data.filter(F.col("role") != "test"), spec, "meter_id", seed)
@@ -51,7 +51,7 @@ def mlp_regressor(spark: SparkSession, data_dir: str, seed: int = 42, hidden: in
     return scores.join(epochs, "meter_id").select("meter_id", "n", "rmse", "mae", "r2", "epochs")
 
 
-def _per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
+def per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Copies of the rows for every seed; ``cell`` names the meter and the seed."""
     rows = rows.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("long") for s in seeds])))
     return rows.withColumn("cell", F.concat_ws(":", "meter_id", "seed"))
@@ -71,13 +71,13 @@ def training_history(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     """
     fitted_on = "split = 'train' and pos <= floor(cast(cut as double) * 0.8d)"
     rows, names = power_dataset(spark, data_dir, fitted_on)
-    rows = _roles(rows).filter("role <> 'test'")
+    rows = roles(rows).filter("role <> 'test'")
     fitted = F.when(F.col("role") == "fit", F.col("output_power"))
     stats = rows.groupBy("meter_id").agg(F.avg(fitted).alias("mean"), F.stddev_pop(fitted).alias("spread"), F.count_if(F.col("role") == "val").alias("n_val"))
     stats = stats.filter("mean is not null and n_val > 0").withColumn("spread", F.expr("if(spread = 0, 1, spread)")).drop("n_val")
     data = rows.join(stats, "meter_id").withColumns({
         "x": F.array(*names), "y": F.array((F.col("output_power") - F.col("mean")) / F.col("spread"))})
-    _, history = nn.train(_per_seed(data, seeds), nn.NetSpec([len(names), hidden, hidden, 1], "mse"), "cell")
+    _, history = nn.train(per_seed(data, seeds), nn.NetSpec([len(names), hidden, hidden, 1], "mse"), "cell")
     constant = data.filter("role = 'val'").groupBy("meter_id", "spread").agg(F.avg(F.pow(F.col("output_power") - F.col("mean"), 2)).alias("constant_loss"))
     losses = history.select(*_cell_columns(), "epoch", "fit_loss", "val_loss").join(constant, "meter_id")
     kept = losses.groupBy("meter_id", "seed").agg(F.min_by("epoch", F.struct("val_loss", "epoch")).alias("kept"))
@@ -95,7 +95,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, hidden: i
     """Two-layer ReLU network with dropout for the sky class per meter, trained with Adam."""
     rows, names = sky_dataset(spark, data_dir)
     idx = F.create_map(*[x for i, c in enumerate(SKY_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
-    data = _roles(rows).withColumns({"x": F.array(*[F.col(c) for c in names]),
+    data = roles(rows).withColumns({"x": F.array(*[F.col(c) for c in names]),
                                                 "y": F.array(idx[F.col("label")])})
     spec = nn.NetSpec([len(names), hidden, hidden, len(SKY_CLASSES)], "xent", dropout)
     weights, _ = nn.train(data.filter(F.col("role") != "test"), spec, "meter_id", seed)
@@ -116,7 +116,7 @@ def autoencoder(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2, 5
     train = split.filter(F.col("split") == "train")
     scaled = fe.apply_scaler(split, fe.fit_scaler(train, PCA_FEATURES), PCA_FEATURES)
     x = F.array(*[F.col(f"{c}_z") for c in PCA_FEATURES])
-    base = materialize(spark, _roles(scaled).select("reading_id", "meter_id", "role", x.alias("x")), "ae_rows")
+    base = materialize(spark, roles(scaled).select("reading_id", "meter_id", "role", x.alias("x")), "ae_rows")
     cells = base.withColumn("seed", F.explode(F.array(*[F.lit(x) for x in seeds]))).withColumns({
         "cell": F.concat_ws(":", F.col("meter_id").cast("string"), F.col("seed").cast("string")),
         "y": F.col("x")})
@@ -151,7 +151,7 @@ def _source_scaled(spark: SparkSession, data_dir: str, source: int) -> tuple[Dat
     encoded = fe.one_hot_wide(scaled, codes).withColumns({"x": F.array(*[F.col(c) for c in names]),
                                                           "y": F.array(F.col("y_z"))})
     keep = ["reading_id", "meter_id", "split", "pos", "cut", "output_power", "x", "y", "source"]
-    return materialize(spark, _roles(encoded).select(*keep, "role"), "transfer_rows"), names, ystats
+    return materialize(spark, roles(encoded).select(*keep, "role"), "transfer_rows"), names, ystats
 
 
 TRANSFER_HIDDEN = (128, 64)
@@ -255,11 +255,11 @@ def recurrent_forecasts(spark: SparkSession, data_dir: str, seeds: Sequence[int]
     names = [f"{c}_z" for c in columns] + [f"cloud_type_{c}" for c in codes]
     scaled = scaled.withColumns({n: F.coalesce(F.col(n), F.lit(0.0)) for n in names if n != "output_power_z"})
     windows = fe.sequence_windows(scaled, names, k=steps, keep=["pos", "cut", "output_power_z"])
-    rows = _roles(windows).withColumns({"x": F.flatten("features"), "y": F.array("output_power_z")})
+    rows = roles(windows).withColumns({"x": F.flatten("features"), "y": F.array("output_power_z")})
     rows = materialize(spark, rows.drop("features"), "recurrent_windows")
     spec = nn.GruSpec(steps=steps, features=len(names), hidden=hidden)
-    weights, _ = nn.train(_per_seed(rows.filter("role <> 'test'"), seeds), spec, "cell", lr=3e-3)
-    preds = nn.predict(_per_seed(rows.filter("role = 'test'"), seeds), spec, weights, "cell")
+    weights, _ = nn.train(per_seed(rows.filter("role <> 'test'"), seeds), spec, "cell", lr=3e-3)
+    preds = nn.predict(per_seed(rows.filter("role = 'test'"), seeds), spec, weights, "cell")
     mean, spread = F.col("output_power_mean"), F.col("output_power_std")
     newest = F.col("x")[F.lit((steps - 1) * len(names) + len(columns) - 1)]
     return preds.join(stats, "meter_id").select(
@@ -301,7 +301,7 @@ def downstream_representation(spark: SparkSession, data_dir: str, seed: int = 42
     base = split.join(scale, "meter_id").withColumn("x", z).join(comps.select("meter_id", "components"), "meter_id")
     proj = F.transform("components", lambda comp: F.aggregate(
         F.zip_with(comp, F.col("x"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v))
-    base = materialize(spark, _roles(base.withColumn("proj", proj)).select(
+    base = materialize(spark, roles(base.withColumn("proj", proj)).select(
         "reading_id", "meter_id", "split", "role", "label", "output_power", "x", "proj"), "representation_rows")
     spec = nn.NetSpec([len(PCA_FEATURES), 32, code_size, 32, len(PCA_FEATURES)], "mse", linear_layers=[1])
     weights, _ = nn.train(base.filter(F.col("role") != "test").withColumn("y", F.col("x")), spec, "meter_id", seed)
