@@ -7,6 +7,10 @@ least ``MIN_DEPTH`` values become candidates. In a crowded region the
 nearest rows are those with the longest common prefix, so the depth at which
 documents meet adapts to how many are alike. A parity sketch of each set then
 proves most unlike candidates wrong, and the rest are confirmed on full sets.
+
+Large families of pages made from one template crowd a region with documents that are
+almost, but not quite, alike, and hide those that are. Documents with neighbours out of
+reach are therefore also joined on their rarest shingles, which finds every pair.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from helioframe.llm import text
 from helioframe.llm.components import connected
+from helioframe.llm.counting import common_keys, count_keys, places_of
 from helioframe.llm.shingles import SKETCH_BITS, parities, shingle_sets, signatures
 from helioframe.llm.tables import join_small, read_table, ready_workers
 from helioframe.session import materialize
@@ -27,6 +32,8 @@ ORDERS = 24
 MIN_DEPTH = 4
 #: Number of orders and of neighbours on either side that each pass looks at.
 PASSES = ((8, 1), (ORDERS, 16))
+#: Shingles of crowded regions whose counts every task may hold.
+KNOWN_SHINGLES = 1 << 20
 
 
 def _signature_rows(words: int):
@@ -57,32 +64,117 @@ def _orders(orders: int):
     return run
 
 
+def _may_be_alike(size, other_size, sketch, other_sketch, percent: int) -> np.ndarray:
+    """False where sizes or sketches prove that less than ``percent`` of the union is common."""
+    total = size + other_size
+    apart = np.maximum(np.bitwise_count(sketch ^ other_sketch).sum(axis=1, dtype="i8"), np.abs(size - other_size))
+    # At most (total - apart) / 2 shingles are common, and at least (total + apart) / 2 are in the union.
+    return 100 * (total - apart) >= percent * (total + apart)
+
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "u8").reshape(-1, SKETCH_BITS // 64)
+
+
 def _neighbours(reach: int, percent: int):
     """Pairs of rows of different groups, at most ``reach`` apart in sorted order, that share tree and prefix.
 
-    Pairs whose sizes or sketches rule out that they are alike are left out.
+    Pairs whose sizes or sketches rule out that they are alike are left out. A row that may share
+    its prefix with rows farther away, or in another partition, is returned too, with a null b.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = 2 * reach + 2
         tail = [np.zeros(0, "i8")] * 5 + [np.zeros((0, SKETCH_BITS // 64), "u8")]
+        begun = False
+
+        def crowded(ids):
+            return pa.RecordBatch.from_arrays([pa.array(ids, "i8"), pa.nulls(len(ids), "i8")], ["a", "b"])
+
+        def same_as(rows, at):
+            return rows[2][(rows[0] == rows[0][at]) & (rows[1] == rows[1][at])]
+
         for batch in batches:
+            if not batch.num_rows:
+                continue
             new = [np.asarray(batch.column(c)).astype("i8") for c in ("tree", "prefix", "doc_id", "component", "n_shingles")]
-            new.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "u8").reshape(-1, SKETCH_BITS // 64))
+            new.append(_sketches(batch.column("sketch")))
             tree, prefix, ids, group, size, sketch = rows = [np.concatenate(x) for x in zip(tail, new)]
             seen = len(tail[0])
-            for gap in range(1, min(reach, len(ids) - 1) + 1):
+            if not begun:
+                yield crowded(same_as([x[:kept] for x in rows], 0))
+                begun = True
+            for gap in range(1, min(reach + 1, len(ids) - 1) + 1):
                 left = np.arange(max(0, seen - gap), len(ids) - gap)
-                left = left[(tree[left] == tree[left + gap]) & (prefix[left] == prefix[left + gap]) & (group[left] != group[left + gap])]
+                left = left[(tree[left] == tree[left + gap]) & (prefix[left] == prefix[left + gap])]
+                if gap > reach:
+                    yield crowded(np.unique(np.concatenate([ids[left], ids[left + gap]])))
+                    continue
+                left = left[group[left] != group[left + gap]]
                 right = left + gap
-                total = size[left] + size[right]
-                apart = np.maximum(np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1, dtype="i8"), np.abs(size[left] - size[right]))
-                # At most (total - apart) / 2 shingles are common, and at least (total + apart) / 2 are in the union.
-                may = 100 * (total - apart) >= percent * (total + apart)
+                may = _may_be_alike(size[left], size[right], sketch[left], sketch[right], percent)
                 left, right = ids[left[may]], ids[right[may]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
-            tail = [x[-reach:] for x in rows]
+            tail = [x[-kept:] for x in rows]
+        if begun:
+            yield crowded(same_as(tail, -1))
     return run
 
 
+def _rarest_shingles(words: int, percent: int, counts):
+    """The rarest shingles of every document, of which two documents that are alike share one.
+
+    A pair has at least 2p / (1 + p) of the smaller set in common and p of the larger one, so
+    one common shingle is among the rarest of either: those marked ``few`` if the document is the
+    smaller one, all that are returned if it is the larger one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = counts.value
+        n = np.append(n, 0)
+        for batch in batches:
+            for part in text.slices(batch):
+                values, offsets = shingle_sets(part.column("text"), words)
+                values, sizes = values.view("i8"), np.diff(offsets)
+                doc = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((values, n[places_of(keys, values)], doc))
+                place, size = np.arange(len(values)) - offsets[doc], sizes[doc]
+                first = place <= size + -percent * size // 100
+                few = place <= size + -2 * percent * size // (100 + percent)
+                chosen = order[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[chosen]), pa.array(few[first]), *(part.column(c).take(pa.array(doc[first])) for c in ("doc_id", "component", "n_shingles"))],
+                    ["shingle", "few", "doc_id", "component", "n_shingles"])
+    return run
+
+
+def _still_possible(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [np.asarray(batch.column(c)) for c in ("a_size", "b_size")]
+            may = _may_be_alike(*sizes, _sketches(batch.column("a_sketch")), _sketches(batch.column("b_sketch")), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(may))
+    return run
+
+
+def _crowded_pairs(spark: SparkSession, docs: DataFrame, crowded: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of different groups that share one of their rarest shingles, among documents of crowded regions."""
+    texts = materialize(spark, join_small(docs, crowded.select("doc_id", "component", "n_shingles"), "doc_id", "inner"), "crowded-texts")
+    counts = materialize(spark, count_keys(texts.select("text"), lambda part: shingle_sets(part.column("text"), words)[0]), "shingle-counts")
+    known = common_keys(counts, KNOWN_SHINGLES, 2).sort_by("key")
+    known = spark.sparkContext.broadcast([np.asarray(known[c]) for c in ("key", "n")])
+    rare = texts.mapInArrow(_rarest_shingles(words, percent, known), "shingle long, few boolean, doc_id long, component long, n_shingles long")
+    rare = materialize(spark, rare, "rarest-shingles")
+    # A shingle links nothing if one group has it to itself; in families of copies most are like that.
+    useful = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("few").alias("few"))
+    rare = rare.join(useful.filter("low < high and few").select("shingle"), "shingle", "left_semi")
+    small = rare.filter("few").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("n_shingles").alias("a_size"))
+    pairs = small.join(rare, "shingle").filter(
+        (F.col("component") != F.col("a_component")) & (F.col("a_size") <= F.col("n_shingles")) & (100 * F.col("a_size") >= percent * F.col("n_shingles")))
+    pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(crowded.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
+    return pairs.mapInArrow(_still_possible(percent), "a long, b long")
+
+
 def _set_rows(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,14 +185,17 @@ def _set_rows(words: int):
     return run
 
 
-def _links(spark: SparkSession, docs: DataFrame, grouped: DataFrame, orders: int, reach: int, words: int,
-           percent: int) -> DataFrame:
-    """Pairs (a, b) of neighbours in different groups whose full sets of shingles are alike."""
+def _near_pairs(spark: SparkSession, grouped: DataFrame, orders: int, reach: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of neighbours in different groups, and with a null b the documents that have neighbours out of reach."""
     order = ["tree", "prefix", "deeper", "doc_id"]
     ordered = grouped.select("signature", "doc_id", "component", "n_shingles", "sketch").mapInArrow(
         _orders(orders), "tree int, prefix long, deeper long, doc_id long, component long, n_shingles long, sketch binary")
     pairs = ordered.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(reach, percent), "a long, b long")
-    pairs = materialize(spark, pairs.distinct(), "candidates")
+    return materialize(spark, pairs.distinct(), "candidates")
+
+
+def _links(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets of shingles are alike."""
     ids = materialize(spark, pairs.select("a").unionAll(pairs.select("b")).distinct().toDF("doc_id"), "candidate-ids")
     sets = join_small(docs, ids, "doc_id", "inner").select("doc_id", "text").mapInArrow(
         _set_rows(words), "doc_id long, shingles array<long>")
@@ -131,7 +226,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     Equal sets are joined first, so a large group of copies is one document to
     the search. The first of the PASSES link nearest neighbours, which joins most
     of a large group of near copies; later ones look farther, but only between
-    the groups found so far.
+    the groups found so far. Documents that still have neighbours out of reach are
+    then joined on their rarest shingles.
     """
     ready_workers(spark)
     docs = docs.select("doc_id", "text")
@@ -142,9 +238,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     classes = materialize(spark, classes.select("set_name", "n_shingles", "first.*"), "classes")
     links, grouped = None, classes.withColumn("component", F.col("doc_id"))
     for orders, reach in PASSES:
-        found = _links(spark, docs, grouped, orders, reach, words, percent)
+        near = _near_pairs(spark, grouped, orders, reach, percent)
+        found = _links(spark, docs, near.filter("b is not null"), words, percent)
         links = links.unionAll(found) if links else found
         grouped = _grouped(spark, classes, links)
+    crowded = near.filter("b is null").select(F.col("a").alias("doc_id"))
+    crowded = materialize(spark, grouped.join(crowded, "doc_id", "left_semi").select("doc_id", "component", "n_shingles", "sketch"), "crowded")
+    pairs = materialize(spark, _crowded_pairs(spark, docs, crowded, words, percent), "crowded-pairs")
+    grouped = _grouped(spark, classes, links.unionAll(_links(spark, docs, pairs, words, percent)))
     classes = grouped.select("set_name", "n_shingles", F.col("component").alias("component_id"))
     result = rows.select("doc_id", "n_shingles", "set_name").join(classes, ["set_name", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
