@@ -146,32 +146,45 @@ def _loss(spec, flat: np.ndarray, x, y) -> float:
 _HISTORY = "g string, epoch int, fit_loss double, val_loss double"
 
 
+def output(spec, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return forward(spec, _unflat(spec, flat), x)[0][-1]
+
+
+def train_arrays(spec, name: str, x: np.ndarray, y: np.ndarray, fit: np.ndarray, seed: int, lr: float = 1e-3, batch: int = 64, max_epochs: int = 100,
+                 patience: int | None = 10, start: np.ndarray | None = None, frozen: Sequence[int] = ()) -> list[list]:
+    """Trains one network in shuffled batches of the ``fit`` rows; the others decide when to stop.
+
+    Returns epoch, loss on either part and the weights, which are None but in the row of the epoch kept.
+    """
+    (x, y), (vx, vy) = (x[fit], y[fit]), (x[~fit], y[~fit])
+    flat = np.array(start if start is not None else _flat(spec.init(seed, name)), float)
+    m, v, step = np.zeros_like(flat), np.zeros_like(flat), 0
+    rows, best, since = [], np.inf, 0
+    rng = np.random.default_rng([seed, zlib.crc32(name.encode())])
+    for epoch in range(1, max_epochs + 1):
+        order = rng.permutation(len(x))
+        for at in range(0, len(x), batch):
+            part, step = order[at:at + batch], step + 1
+            flat -= lr * _adam(_gradient(spec, flat, x[part], y[part], frozen, rng) / len(part), m, v, step)
+        fit_loss = _loss(spec, flat, x, y) / max(len(x), 1)
+        val_loss = _loss(spec, flat, vx, vy) / len(vx) if len(vx) else fit_loss
+        rows.append([epoch, fit_loss, val_loss, None])
+        since += 1
+        if patience is None or val_loss < best or epoch == 1:
+            best, since, kept, weights = val_loss, 0, epoch, flat.copy()
+        elif since >= patience:
+            break
+    rows[kept - 1][-1] = weights
+    return rows
+
+
 def _train_in_task(spec, seed: int, lr: float, batch: int, max_epochs: int, patience: int | None, start, frozen: dict):
-    """Trains one group on its rows; its history has the kept weights in the row of their epoch."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         g = pdf["g"].iloc[0]
         pdf = pdf.sort_values("order", kind="stable")
-        x, y, fit = np.stack(pdf["x"].to_numpy()).astype(float), _targets(spec, pdf), pdf["role"].to_numpy() == "fit"
-        (x, y), (vx, vy) = (x[fit], y[fit]), (x[~fit], y[~fit])
-        flat = np.array(start.value[g] if g in start.value else _flat(spec.init(seed, g)), float)
-        m, v, step = np.zeros_like(flat), np.zeros_like(flat), 0
-        rows, best, since = [], np.inf, 0
-        rng = np.random.default_rng([seed, zlib.crc32(g.encode())])
-        for epoch in range(1, max_epochs + 1):
-            order = rng.permutation(len(x))
-            for at in range(0, len(x), batch):
-                part, step = order[at:at + batch], step + 1
-                flat -= lr * _adam(_gradient(spec, flat, x[part], y[part], frozen.get(g, frozen.get(None, ())), rng) / len(part), m, v, step)
-            fit_loss = _loss(spec, flat, x, y) / max(len(x), 1)
-            val_loss = _loss(spec, flat, vx, vy) / len(vx) if len(vx) else fit_loss
-            rows.append([g, epoch, fit_loss, val_loss, None])
-            since += 1
-            if patience is None or val_loss < best or epoch == 1:
-                best, since, kept, weights = val_loss, 0, epoch, flat.copy()
-            elif since >= patience:
-                break
-        rows[kept - 1][-1] = weights
-        return pd.DataFrame(rows, columns=["g", "epoch", "fit_loss", "val_loss", "weights"])
+        rows = train_arrays(spec, g, np.stack(pdf["x"].to_numpy()).astype(float), _targets(spec, pdf), pdf["role"].to_numpy() == "fit", seed, lr,
+                            batch, max_epochs, patience, start.value.get(g), frozen.get(g, frozen.get(None, ())))
+        return pd.DataFrame([[g, *row] for row in rows], columns=["g", "epoch", "fit_loss", "val_loss", "weights"])
     return run
 
 

@@ -128,7 +128,11 @@ def leaderboard(spark: SparkSession, data_dir: str, metric: str = "rmse", proble
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per model over seeds and the winner per problem and dataset."""
-    log = rl.distinct_rows(_log(spark, data_dir))
+    return winners(_log(spark, data_dir))
+
+
+def winners(log: DataFrame) -> DataFrame:
+    log = rl.distinct_rows(log)
     metric = F.create_map(*[x for k, v in PROBLEM_METRIC.items() for x in (F.lit(k), F.lit(v))])
     means = (log.filter(F.col("metric") == metric[F.col("problem")])
              .groupBy("problem", "dataset", "model").agg(F.avg("score").alias("mean")))

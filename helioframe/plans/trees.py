@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -24,9 +23,11 @@ from helioframe.operators import features as fe
 from helioframe.operators import linear as lin
 from helioframe.operators.groups import large_groups
 from helioframe.operators.metrics import classification_metrics, regression_metrics
+from helioframe.operators.stored_models import KINDS, apply_models, fit_models
 from helioframe.operators.trees import predict_by_group
 from helioframe.plans.classification import cloud_codes_seen, sky_dataset
 from helioframe.plans.datasets import split_readings
+from helioframe.plans.evaluation import winners
 from helioframe.plans.forecasting import SEEDS, scores_as_results
 from helioframe.session import materialize, run_folder
 from helioframe.sources import results_log as rl
@@ -267,21 +268,22 @@ def feature_ablation(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refits the log's best power model by name, saves it as a pipeline and scores with the saved copy."""
-    from helioframe.plans.evaluation import best_model
-    rows, names = power_dataset(spark, data_dir)
-    winners = (best_model(spark, data_dir).filter(F.col("problem") == "problem2")
-               .groupBy("best_model").count().orderBy(F.col("count").desc(), "best_model").limit(1).collect())
-    name = winners[0]["best_model"] if winners else "random_forest"
-    kind = name if name in ("decision_tree", "random_forest", "gradient_boosting") else "random_forest"
-    train = _assembled(rows.filter(F.col("split") == "train"), names)
-    fitted = PipelineModel([VectorAssembler(inputCols=names, outputCol="features"), regressor(kind, 42).fit(train)])
-    path = run_folder(spark, "saved_models")
-    fitted.write().save(path)
-    loaded = PipelineModel.load(path)
-    preds = loaded.transform(rows.filter(F.col("split") == "test"))
-    return preds.select("reading_id", "meter_id", F.lit(kind).alias("model"),
-                        F.col("output_power").alias("y_true"), F.col("prediction").alias("y_pred"))
+    """Refits the results log's best power model by name, stores it and scores every test reading with the stored copy.
+
+    The best is the kind that wins most datasets by mean RMSE over seeds, among those that
+    forecast a reading from its own inputs; models that read the series before it aren't
+    stored. Without any logged, it is the forest.
+    """
+    log = table(spark, data_dir, "experiment_log").filter((F.col("problem") == "problem2") & F.col("model").isin(KINDS))
+    wins = winners(log).groupBy("best_model").count().orderBy(F.col("count").desc(), "best_model").first()
+    split = split_readings(spark, data_dir).withColumns(fe.cyclical_time_columns())
+    train = lin.complete_rows(split.filter("split = 'train'"), POWER_NUMERIC + ["cloud_type"])
+    path = run_folder(spark, "stored_models")
+    fit_models(train, POWER_NUMERIC, "cloud_type", "output_power", wins["best_model"] if wins else "random_forest").write.parquet(path)
+    test = split.filter("split = 'test'")
+    scored = apply_models(test, spark.read.parquet(path), POWER_NUMERIC + ["cloud_type"])
+    return scored.join(test.select("reading_id", F.col("output_power").alias("y_true")), "reading_id").select(
+        "reading_id", "meter_id", "model", "y_true", "y_pred")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5, seed: int = 42) -> DataFrame:
