@@ -142,3 +142,47 @@ def fit_pca(rows: DataFrame, features: Sequence[str], group: Sequence[str], scal
     stats = moment_stats(rows.withColumn("_one", F.lit(0.0)), features, "_one", group)
     schema = T.StructType([rows.schema[g] for g in group] + PCA_FIELDS)
     return stats.join(scale, group).groupBy(*group).applyInPandas(_eigen(len(features), group), schema)
+
+
+def _part_solver(p: int, alpha: float, group: list[str], part: list[str], earlier: bool):
+    """Combines the moments of a group's parts; a part's model comes from those before it, or from all others."""
+    def joined(a, b):
+        (n, mean, spread), (m, other, more) = a, b
+        apart = other - mean
+        return n + m, mean + apart * m / (n + m), spread + more + np.outer(apart, apart) * (n * m / (n + m))
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(part).reset_index(drop=True)
+        moments = [(int(n), np.asarray(m, float), int(n) * np.asarray(c, float).reshape(p + 1, p + 1)) for n, m, c in zip(pdf["n"], pdf["means"], pdf["cov"])]
+        none = (0, np.zeros(p + 1), np.zeros((p + 1, p + 1)))
+        before, after = [none], [none]
+        for k in range(len(moments) - 1):
+            before.append(joined(before[-1], moments[k]))
+            after.append(joined(after[-1], moments[-1 - k]))
+        rows = []
+        for k, rest in enumerate(reversed(after)):
+            n, mean, spread = before[k] if earlier or not rest[0] else rest if not before[k][0] else joined(before[k], rest)
+            if n:
+                variance = np.diag(spread)[:p] / n
+                # What rounding leaves of a constant input's variance is none.
+                scale = np.sqrt(np.where(variance > 1e-20 * np.maximum(mean[:p] ** 2, 1), variance, 1.0))
+                inner = spread[:p, :p] / np.outer(scale, scale) + alpha * np.eye(p)
+                weights = np.linalg.lstsq(inner, spread[:p, p] / scale, rcond=None)[0]
+                rows.append([*pdf.loc[k, group + part], mean[p], weights.tolist(), mean[:p].tolist(), scale.tolist(), n])
+        return pd.DataFrame(rows, columns=group + part + [f.name for f in MODEL_FIELDS])
+    return solve
+
+
+def fit_across_parts(rows: DataFrame, features: Sequence[str], target: str, group: Sequence[str], part: Sequence[str],
+                     alpha: float = 0.0, earlier: bool = False) -> DataFrame:
+    """One linear model for every part of a group, fitted on all its other parts, or on the ``earlier`` ones alone.
+
+    The rows are read once, for the moments of each part; the fits combine these. Inputs are
+    standardized on the fitted rows, so ``intercept`` is their mean target. Parts without
+    rows to fit get no model.
+    """
+    ship_package(rows.sparkSession)
+    group, part = list(group), list(part)
+    stats = moment_stats(rows, list(features), target, group + part)
+    schema = T.StructType([rows.schema[c] for c in group + part] + MODEL_FIELDS)
+    return stats.groupBy(*group).applyInPandas(_part_solver(len(features), float(alpha), group, part, earlier), schema)

@@ -193,52 +193,6 @@ def model_sweep(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS
     return out
 
 
-# Ridge penalties tried by the chronological search, in order.
-RIDGE_ALPHAS = [0.1, 1.0, 10.0]
-
-
-def chronological_grid_search(spark: SparkSession, data_dir: str, alphas: Sequence[float] = RIDGE_ALPHAS,
-                              val_frac: float = 0.2) -> DataFrame:
-    """Ridge penalty chosen per meter on the chronological validation cut, refitted on all training rows.
-
-    The last 20% of each meter's training rows validate; the first best
-    candidate wins; the winner is refitted on all training rows and scored
-    on the test rows. All candidates and meters are one grouped fit.
-    """
-    from helioframe.operators.splits import inner_validation_split
-    from helioframe.plans.modeling import LINEAR_FEATURES
-    split = lin.complete_rows(inner_validation_split(split_readings(spark, data_dir), val_frac), LINEAR_FEATURES)
-    cand = F.explode(F.array(*[F.lit(float(a)) for a in alphas]))
-    fit = split.filter(F.col("role") == "fit").withColumn("alpha", cand)
-    scores = []
-    for a in alphas:
-        model = lin.fit_linear(fit.filter(F.col("alpha") == a), LINEAR_FEATURES, "output_power", ["meter_id"], a)
-        preds = lin.predict_linear(split.filter(F.col("role") == "val"), model, LINEAR_FEATURES, ["meter_id"])
-        scores.append(regression_metrics(preds.withColumnRenamed("output_power", "y_true"), ["meter_id"])
-                      .select("meter_id", F.lit(a).alias("alpha"), F.col("rmse").alias("val_rmse")))
-    val = scores[0]
-    for s in scores[1:]:
-        val = val.unionByName(s)
-    order = Window.partitionBy("meter_id").orderBy(F.col("val_rmse").asc_nulls_last(),
-                                                   F.array_position(F.array(*[F.lit(float(a)) for a in alphas]),
-                                                                    F.col("alpha")))
-    best = val.withColumn("_r", F.row_number().over(order)).filter("_r = 1").select("meter_id", "alpha", "val_rmse")
-    best = materialize(spark, best, "grid_search_best")
-    finals = []
-    for a in alphas:
-        meters = best.filter(F.col("alpha") == a).select("meter_id")
-        rows = split.join(meters, "meter_id", "left_semi")
-        model = lin.fit_linear(rows.filter(F.col("split") == "train"), LINEAR_FEATURES, "output_power",
-                               ["meter_id"], a)
-        preds = lin.predict_linear(rows.filter(F.col("split") == "test"), model, LINEAR_FEATURES, ["meter_id"])
-        finals.append(regression_metrics(preds.withColumnRenamed("output_power", "y_true"), ["meter_id"]))
-    test = finals[0]
-    for f in finals[1:]:
-        test = test.unionByName(f)
-    return best.join(test.select("meter_id", F.col("rmse").alias("test_rmse"), F.col("mae").alias("test_mae")),
-                     "meter_id", "left")
-
-
 # Named input groups of the sky task; the leakage group adds the irradiance
 # columns that rebuild GHI and so must never reach a real model.
 def feature_groups_of(names: Sequence[str]) -> dict[str, list[str]]:

@@ -19,7 +19,7 @@ from helioframe.functions.expressions import local_ts, nan_to_null
 from helioframe.session import run_folder
 from helioframe.sources.ingest import RAW_READINGS_SCHEMA
 from helioframe.sources.results_log import path_exists
-from helioframe.sources.tables import DOUBLE_MEASUREMENTS
+from helioframe.sources.tables import DOUBLE_MEASUREMENTS, table
 
 KEY = ["meter_id", "ts"]
 KEPT = ["reading_id", "source_name", "site_id", "ghi", "output_power"]
@@ -89,6 +89,42 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert(spark, stream, run_folder(spark, "readings_current"))
 
 
+def output_by_region(current: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Total output per region and UTC instant, and the readings whose site is unknown.
+
+    ``current`` has one reading per meter and local time; sites tell how far their clock is ahead
+    of UTC. Regions count as they are written; sites without one are 'unassigned'.
+    """
+    sites = sites.select("site_id", "utc_offset_hours", F.coalesce("region", F.lit("unassigned")).alias("region"), F.lit(True).alias("is_known"))
+    rows = current.filter("ts is not null").join(sites, "site_id", "left")
+    utc = F.expr("cast(convert_timezone('UTC', current_timezone(), ts - make_interval(0, 0, 0, 0, cast(utc_offset_hours as int))) as timestamp)")
+    totals = rows.filter("is_known").groupBy(utc.alias("utc_time"), "region").agg(
+        F.count("output_power").alias("reporting"), F.count_if(F.col("output_power").isNull()).alias("silent"), F.sum("output_power").alias("output_kw"))
+    return totals, rows.filter("is_known is null").select(current.columns)
+
+
+def fleet_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total output of the fleet per region at each instant, corrected as late readings arrive.
+
+    Readings are merged as a stream whose progress is kept, so a stopped run goes on where it
+    was. Readings of unknown sites are written beside the result.
+    """
+    target = run_folder(spark, "fleet_output")
+    current = run_upsert(spark, readings_stream(spark, f"{data_dir}/meter_readings.parquet"), f"{target}/readings")
+    totals, unknown = output_by_region(current, table(spark, data_dir, "solar_sites"))
+    unknown.write.parquet(f"{target}/unknown_sites")
+    return totals
+
+
+FLEET_OUTPUT_SQL = """
+WITH r AS (SELECT *, make_timestamp(year, month, day, hour, minute, 0) AS ts,
+             CASE WHEN isnan(output_power) THEN NULL ELSE output_power END AS kw FROM meter_readings),
+k AS (SELECT * FROM r WHERE ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY ingested_at, reading_id) = 1)
+SELECT (ts - to_hours(utc_offset_hours)) AT TIME ZONE 'UTC' AS utc_time, coalesce(region, 'unassigned') AS region,
+  count(kw) AS reporting, count(*) - count(kw) AS silent, sum(kw) AS output_kw
+FROM k JOIN solar_sites USING (site_id) GROUP BY ALL
+"""
+
 READINGS_UPSERT_SQL = """
 WITH r AS (SELECT *, make_timestamp(year, month, day, hour, minute, 0) AS ts,
                   row_number() OVER (PARTITION BY meter_id, make_timestamp(year, month, day, hour, minute, 0)
