@@ -120,6 +120,9 @@ def _neighbours(reach: int, percent: int):
     return run
 
 
+_SKETCH_PARTS = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+
+
 def _rarest_shingles(words: int, percent: int, counts):
     """The rarest shingles of every document, of which two documents that are alike share one.
 
@@ -139,40 +142,34 @@ def _rarest_shingles(words: int, percent: int, counts):
                 place, size = np.arange(len(values)) - offsets[doc], sizes[doc]
                 first = place <= size + -percent * size // 100
                 few = place <= size + -2 * percent * size // (100 + percent)
-                chosen = order[first]
+                own = doc[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[chosen]), pa.array(few[first]), *(part.column(c).take(pa.array(doc[first])) for c in ("doc_id", "component", "n_shingles"))],
-                    ["shingle", "few", "doc_id", "component", "n_shingles"])
-    return run
-
-
-def _still_possible(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [np.asarray(batch.column(c)) for c in ("a_size", "b_size")]
-            may = _may_be_alike(*sizes, _sketches(batch.column("a_sketch")), _sketches(batch.column("b_sketch")), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(may))
+                    [pa.array(values[order[first]]), pa.array(few[first]), *(part.column(c).take(pa.array(own)) for c in ("doc_id", "component", "n_shingles")),
+                     *(pa.array(bits[own]) for bits in _sketches(part.column("sketch")).view("i8").T)],
+                    ["shingle", "few", "doc_id", "component", "n_shingles", *_SKETCH_PARTS])
     return run
 
 
 def _crowded_pairs(spark: SparkSession, docs: DataFrame, crowded: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of different groups that share one of their rarest shingles, among documents of crowded regions."""
-    texts = materialize(spark, join_small(docs, crowded.select("doc_id", "component", "n_shingles"), "doc_id", "inner"), "crowded-texts")
+    texts = materialize(spark, join_small(docs, crowded, "doc_id", "inner"), "crowded-texts")
     counts = materialize(spark, count_keys(texts.select("text"), lambda part: shingle_sets(part.column("text"), words)[0]), "shingle-counts")
     known = common_keys(counts, KNOWN_SHINGLES, 2).sort_by("key")
     known = spark.sparkContext.broadcast([np.asarray(known[c]) for c in ("key", "n")])
-    rare = texts.mapInArrow(_rarest_shingles(words, percent, known), "shingle long, few boolean, doc_id long, component long, n_shingles long")
+    rare = texts.mapInArrow(_rarest_shingles(words, percent, known), "shingle long, few boolean, doc_id long, component long, n_shingles long, "
+                             + ", ".join(f"{c} long" for c in _SKETCH_PARTS))
     rare = materialize(spark, rare, "rarest-shingles")
     # A shingle links nothing if one group has it to itself; in families of copies most are like that.
     useful = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("few").alias("few"))
     rare = rare.join(useful.filter("low < high and few").select("shingle"), "shingle", "left_semi")
-    small = rare.filter("few").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("n_shingles").alias("a_size"))
-    pairs = small.join(rare, "shingle").filter(
-        (F.col("component") != F.col("a_component")) & (F.col("a_size") <= F.col("n_shingles")) & (100 * F.col("a_size") >= percent * F.col("n_shingles")))
-    pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(crowded.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
-    return pairs.mapInArrow(_still_possible(percent), "a long, b long")
+    small, large = rare.filter("few").alias("s"), rare.alias("l")
+    size, other = F.col("s.n_shingles"), F.col("l.n_shingles")
+    bits = sum(F.bit_count(F.col(f"s.{c}").bitwiseXOR(F.col(f"l.{c}"))) for c in _SKETCH_PARTS)
+    total, apart = size + other, F.greatest(bits.cast("long"), other - size)
+    # The sketches rule pairs out within the join, as _may_be_alike does, so that few leave it.
+    pairs = small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component"))
+                       & (size <= other) & (100 * (total - apart) >= percent * (total + apart)))
+    return pairs.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
 
 
 def _set_rows(words: int):
