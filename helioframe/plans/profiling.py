@@ -9,6 +9,7 @@ from helioframe.functions.expressions import SKY_CLASSES, clear_sky_index, pears
 from helioframe.operators import profile as pf
 from helioframe.operators.features import add_lags
 from helioframe.plans.datasets import K_SQL_EXPR, SKY_LABEL_SQL_EXPR, quantile_sql, round_sql
+from helioframe.session import materialize
 from helioframe.sources import sheets
 from helioframe.sources.tables import IRRADIANCE, READING_COLUMNS, raw_readings, readings, table
 
@@ -95,13 +96,17 @@ def sampling_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meter: date range, expected, observed and missing days, rows per observed day."""
+    """Per meter: date range, expected, observed and missing days, rows per observed day.
+
+    Readings without a valid date belong to no day.
+    """
     days = (readings(spark, data_dir).withColumn("d", F.to_date("ts"))
             .groupBy("meter_id", "d").agg(F.count(F.lit(1)).alias("c")))
+    rows_day = F.when(F.col("d").isNotNull(), F.col("c"))
     agg = days.groupBy("meter_id").agg(
         F.min("d").alias("first_day"), F.max("d").alias("last_day"),
-        F.count(F.lit(1)).alias("observed_days"), F.min("c").alias("min_rows_day"),
-        F.max("c").alias("max_rows_day"))
+        F.count("d").alias("observed_days"), F.min(rows_day).alias("min_rows_day"),
+        F.max(rows_day).alias("max_rows_day"))
     expected = (F.datediff("last_day", "first_day") + 1).cast("long")
     return agg.select("meter_id", "first_day", "last_day", expected.alias("expected_days"),
                       "observed_days", (expected - F.col("observed_days")).alias("missing_days"),
@@ -190,7 +195,7 @@ def site_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled counts per site by cloud type and by sky class, long form."""
     rows = readings(spark, data_dir).select("site_id", "cloud_type",
                                             sky_condition(clear_sky_index()).alias("sky"))
-    rows = rows.persist()
+    rows = materialize(spark, rows, "crosstab_rows")
     cloud = pf.zero_filled_counts(rows, "site_id", "cloud_type").withColumn("kind", F.lit("cloud_type"))
     sky = pf.zero_filled_counts(rows, "site_id", "sky", SKY_CLASSES).withColumn("kind", F.lit("sky_class"))
     return cloud.unionByName(sky).select("site_id", "kind", "value", "rows")
@@ -227,7 +232,7 @@ def target_scale_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     top, bottom = F.max("max").over(everything), F.min("max").over(everything)
     return summary.select(
         "site_id", F.when(F.col("mean") != 0, F.col("max") / F.col("mean")).alias("peak_to_mean"),
-        (F.col("max") / bottom).alias("vs_smallest"),
+        F.when(bottom != 0, F.col("max") / bottom).alias("vs_smallest"),
         (F.col("max") == top).alias("is_largest"), (F.col("max") == bottom).alias("is_smallest"))
 
 
@@ -452,7 +457,7 @@ SELECT site_id, CASE WHEN regr_count(output_power, ghi) >= 2 AND regr_sxx(output
 TARGET_SCALE_RATIOS_SQL = f"""
 WITH t AS ({TARGET_SUMMARY_SQL})
 SELECT site_id, CASE WHEN mean <> 0 THEN max / mean END AS peak_to_mean,
-  max / (SELECT min(max) FROM t) AS vs_smallest, max = (SELECT max(max) FROM t) AS is_largest,
+  max / nullif((SELECT min(max) FROM t), 0) AS vs_smallest, max = (SELECT max(max) FROM t) AS is_largest,
   max = (SELECT min(max) FROM t) AS is_smallest FROM t
 """
 
