@@ -7,6 +7,7 @@ them side by side. Weights stay per group on the driver, rows never reach it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -282,47 +283,39 @@ def gru_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     return recurrent_forecasts(spark, data_dir, [seed])
 
 
-def downstream_representation(spark: SparkSession, data_dir: str, seed: int = 42, pca_sizes=(2, 5),
-                              code_size: int = 5) -> DataFrame:
-    """Raw weather, principal components and autoencoder codes as inputs of a forest and ridge.
+def target_scaling_ablation(spark: SparkSession, data_dir: str, source: int | None = None, k: int = 50, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Does scaling output per site help a network pretrained at one meter adapt to others from k readings?
 
-    Per meter: the sky class from a random forest (balanced accuracy) and
-    output power from ridge regression (RMSE), for each representation,
-    all fitted on training rows and scored on test rows.
+    With 'none' networks learn kW; with 'per_site' the source's targets are standardized on its
+    training rows and a target's on its k rows alone. Both adapt on the same rows.
     """
-    from helioframe.functions.expressions import clear_sky_index, sky_condition
-    from helioframe.plans.trees import sky_scores
-    split = lin.complete_rows(split_readings(spark, data_dir), PCA_FEATURES)
-    split = split.withColumn("label", sky_condition(clear_sky_index()))
-    train = split.filter(F.col("split") == "train")
-    scale = lin.scaling_stats(train, PCA_FEATURES, ["meter_id"])
-    comps = lin.fit_pca(train, PCA_FEATURES, ["meter_id"], scale)
-    z = F.array(*[(F.col(c) - F.col("scale_mean")[j]) / F.col("scale_std")[j] for j, c in enumerate(PCA_FEATURES)])
-    base = split.join(scale, "meter_id").withColumn("x", z).join(comps.select("meter_id", "components"), "meter_id")
-    proj = F.transform("components", lambda comp: F.aggregate(
-        F.zip_with(comp, F.col("x"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v))
-    base = materialize(spark, roles(base.withColumn("proj", proj)).select(
-        "reading_id", "meter_id", "split", "role", "label", "output_power", "x", "proj"), "representation_rows")
-    spec = nn.NetSpec([len(PCA_FEATURES), 32, code_size, 32, len(PCA_FEATURES)], "mse", linear_layers=[1])
-    weights, _ = nn.train(base.filter(F.col("role") != "test").withColumn("y", F.col("x")), spec, "meter_id", seed)
-    coded = materialize(spark, nn.predict(base, spec, weights, "meter_id", "code", layer=2), "representation_codes")
-    reps = {"raw": ("x", len(PCA_FEATURES)), "autoencoder_%d" % code_size: ("code", code_size)}
-    for d in pca_sizes:
-        reps[f"pca_{d}"] = ("proj", d)
-    parts = []
-    for name, (col, d) in reps.items():
-        cols = [f"r{i}" for i in range(d)]
-        rows = coded.withColumns({c: F.col(col)[i] for i, c in enumerate(cols)})
-        cls = sky_scores(rows.filter(F.col("label").isNotNull()), cols, "random_forest", [seed]).select(
-            "meter_id", F.lit("random_forest").alias("model"), F.col("balanced_accuracy").alias("score"))
-        tr = rows.filter(F.col("split") == "train")
-        model = lin.fit_linear(tr, cols, "output_power", ["meter_id"], 1.0)
-        preds = lin.predict_linear(rows.filter(F.col("split") == "test"), model, cols, ["meter_id"])
-        reg = regression_metrics(preds.withColumnRenamed("output_power", "y_true"), ["meter_id"]).select(
-            "meter_id", F.lit("ridge").alias("model"), F.col("rmse").alias("score"))
-        parts += [cls.withColumn("representation", F.lit(name)).withColumn("metric", F.lit("balanced_accuracy")),
-                  reg.withColumn("representation", F.lit(name)).withColumn("metric", F.lit("rmse"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("meter_id", "representation", "model", "metric", "score")
+    from helioframe.plans.modeling import default_source_meter
+    source = default_source_meter(split_readings(spark, data_dir)) if source is None else source
+    rows, names, _ = _source_scaled(spark, data_dir, source)
+    own, targets, spec = F.col("meter_id") == source, rows.filter(F.col("meter_id") != source), _transfer_spec(len(names))
+    power, scaling = F.col("output_power"), F.explode(F.array(F.lit("none"), F.lit("per_site")))
+
+    def scaled(data: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Targets by either scaling, and the mean and deviation to undo it with."""
+        stats = data.groupBy(*keys).agg(F.avg(power).alias("own_mean"), F.stddev_pop(power).alias("own_spread")).withColumn("scaling", scaling)
+        plain = F.col("scaling") == "none"
+        stats = stats.select(*keys, "scaling", F.when(plain, 0.0).otherwise(F.col("own_mean")).alias("mean"),
+                             F.when(plain | (F.col("own_spread") == 0), 1.0).otherwise(F.col("own_spread")).alias("spread"))
+        return data.join(stats, keys).withColumn("y", F.array((power - F.col("mean")) / F.col("spread"))), stats
+
+    every_seed = F.explode(F.array(*[F.lit(s).cast("long") for s in seeds]))
+    first = scaled(rows.filter(own & (F.col("split") == "train")), ["meter_id"])[0].withColumn("seed", every_seed)
+    weights, _ = nn.train(first.withColumn("cell", F.concat_ws(":", "seed", "scaling")), spec, "cell")
+    draws = [few_shot_sample(targets.filter("split = 'train'"), k, s)[0].withColumn("seed", F.lit(s).cast("long")) for s in seeds]
+    sample = materialize(spark, reduce(DataFrame.unionByName, draws), "adaptation_rows")
+    few, stats = scaled(sample, ["meter_id", "seed"])
+    cell = F.concat_ws(":", "meter_id", "seed", "scaling")
+    cells = [r[0] for r in stats.select(cell).collect()]
+    tuned, _ = nn.train(few.withColumns({"cell": cell, "role": F.lit("fit")}), spec, "cell", patience=None, batch=16,
+                        start={c: weights[c.split(":", 1)[1]] for c in cells})
+    preds = nn.predict(targets.filter("split = 'test'").join(stats, "meter_id").withColumn("cell", cell), spec, tuned, "cell")
+    preds = preds.withColumn("y_pred", F.col("out")[0] * F.col("spread") + F.col("mean"))
+    scores = materialize(spark, regression_metrics(preds, ["meter_id", "seed", "scaling"], "output_power"), "target_scaling")
+    named = scores.withColumn("model", F.concat(F.lit("fine_tuned_scaling_"), "scaling"))
+    rl.append_results(spark, scores_as_results(named, "problem5", metrics=["rmse", "mae", "nrmse"]), rl.log_path(spark))
+    return scores.select(F.col("meter_id").alias("target_meter_id"), "seed", "scaling", "n", "rmse", "mae", "nrmse")
