@@ -107,6 +107,33 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
         assert (got[k]["n_links"], got[k]["component_id"], got[k]["kept"]) == (len(near), min(reach), min(reach) == k)
 
 
+def test_cells_of_unlike_vectors_stay_small(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1500, 32))
+    found = [*base, *(base[:100] + rng.normal(size=(100, 32)) * 0.1)]
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(found)], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(vectors, "CELL_ROWS", 100)
+    read, join = [], vectors._join_cells
+
+    def counted(cosine):
+        total = spark.sparkContext.accumulator(0)
+        read.append(total)
+
+        def run(batches):
+            def through():
+                for batch in batches:
+                    total.add(batch.num_rows)
+                    yield batch
+            return join(cosine)(through())
+        return run
+    monkeypatch.setattr(vectors, "_join_cells", counted)
+    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark, rows).collect()}
+    assert all(got[k]["n_links"] == 1 and got[k + 1500]["component_id"] == k for k in range(100))
+    assert sum(r["n_links"] for r in got.values()) == 200
+    # Every vector is sent to a fixed number of cells, however many its label has.
+    assert read[0].value <= 20 * len(found)
+
+
 def test_packing_restores_every_document(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
