@@ -46,6 +46,15 @@ def test_groups_too_large_for_a_task_train_over_all_partitions(waves, monkeypatc
     assert len(weights) == 2 and all(len(v) == 12 and v[-1] < v[0] / 2 for v in losses.values())
 
 
+def test_weights_stay_in_a_table(waves, monkeypatch):
+    spec = nn.NetSpec([2, 4, 1])
+    monkeypatch.setattr(type(waves), "toPandas", lambda self: pytest.fail("weights reached the driver"))
+    weights, _ = nn.train(waves, spec, "g", max_epochs=2)
+    found = nn.predict(waves.filter("role = 'val'"), spec, weights, "g").filter("g = 1").first()
+    expected = nn.output(spec, weights["1"], np.array([found.x]))[0]
+    assert weights.table.columns == ["g", "weights"] and np.allclose(found.out, expected)
+
+
 def test_windows_cross_blocks_but_not_the_split(spark, monkeypatch):
     monkeypatch.setattr(fe, "WINDOW_BLOCK", 7)
     rows = [(100 * m + p, m, "train" if p <= 30 else "test", p, 30, float(p), p * 2.0) for m in (1, 2) for p in range(1, 46)]
