@@ -55,6 +55,17 @@ def test_weights_stay_in_a_table(waves, monkeypatch):
     assert weights.table.columns == ["g", "weights"] and np.allclose(found.out, expected)
 
 
+def test_a_row_meets_all_networks_of_its_group(waves):
+    spec = nn.NetSpec([2, 4, 1])
+    cells = waves.withColumn("cell", F.explode(F.array(F.concat("g", F.lit(":a")), F.concat("g", F.lit(":b")))))
+    weights, _ = nn.train(cells, spec, "cell", max_epochs=2)
+    test = waves.filter("role = 'val'").withColumn("input", F.col("x"))
+    found = nn.predict_each(test, spec, weights, "g").collect()
+    assert len(found) == 2 * test.count() and {(r.g, r.cell) for r in found} == {(0, "0:a"), (0, "0:b"), (1, "1:a"), (1, "1:b")}
+    own = {g: weights[g] for g in weights}
+    assert all(np.allclose(r.out, nn.output(spec, own[r.cell], np.array([r.input]))[0]) for r in found[::50])
+
+
 def test_windows_cross_blocks_but_not_the_split(spark, monkeypatch):
     monkeypatch.setattr(fe, "WINDOW_BLOCK", 7)
     rows = [(100 * m + p, m, "train" if p <= 30 else "test", p, 30, float(p), p * 2.0) for m in (1, 2) for p in range(1, 46)]
