@@ -66,6 +66,13 @@ def test_a_row_meets_all_networks_of_its_group(waves):
     assert all(np.allclose(r.out, nn.output(spec, own[r.cell], np.array([r.input]))[0]) for r in found[::50])
 
 
+def test_groups_can_share_a_start(waves):
+    spec = nn.NetSpec([2, 4, 1])
+    first = nn._flat(spec.init(3, "any"))
+    weights, _ = nn.train(waves, spec, "g", max_epochs=2, patience=None, start=lambda g: first, frozen_layers=lambda g: [0] if g == "1" else [])
+    assert np.array_equal(weights["1"][:12], first[:12]) and not np.array_equal(weights["0"][:12], first[:12])
+
+
 def test_windows_cross_blocks_but_not_the_split(spark, monkeypatch):
     monkeypatch.setattr(fe, "WINDOW_BLOCK", 7)
     rows = [(100 * m + p, m, "train" if p <= 30 else "test", p, 30, float(p), p * 2.0) for m in (1, 2) for p in range(1, 46)]
