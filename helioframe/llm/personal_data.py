@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from helioframe.llm.tables import read_table
 from helioframe.session import materialize
 
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.9
 KINDS = ("email", "ip", "card", "phone", "other")
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -121,28 +120,27 @@ def _nodes(node):
     return split.featureIndex(), float(split.threshold()), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
-def train_personal_data(spark: SparkSession, docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> PersonalDataModel | None:
-    """Fits the trees to the proposals of about ``sample_documents`` documents, drawn by a hash of their text.
+def train_personal_data(spark: SparkSession, docs: DataFrame) -> PersonalDataModel | None:
+    """Fits the trees to the proposals of all documents; those that look the same are one row with their number as weight.
 
     The threshold is the lowest at which PRECISION of the proposals above it are
-    right, judged on a third of them that the trees have not seen. Returns None if
-    the sample does not hold both kinds of proposals.
+    right, judged on a third of the texts, which the trees have not seen. Returns None if
+    the others do not hold both kinds of proposals.
     """
-    share = int(1_000_000 * sample_documents / max(docs.count(), 1)) + 1
-    texts = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    texts = texts.filter(F.col("text").rlike("[0-9@]"))
-    rows = texts.select(F.xxhash64("text").alias("id"), strict_spans(F.col("text")).alias("strict"), F.explode(_proposals(F.col("text"))).alias("p"))
+    texts = docs.select("text").filter(F.col("text").rlike("[0-9@]"))
+    rows = texts.select((F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("unseen"), strict_spans(F.col("text")).alias("strict"),
+                        F.explode(_proposals(F.col("text"))).alias("p"))
     known = F.exists("strict", lambda s: (s["start"] < F.col("p.end")) & (s["end"] > F.col("p.start")))
-    rows = rows.select("id", (known | F.col("p.assigned")).cast("double").alias("label"), *(f"p.{f}" for f in _FEATURES))
+    rows = rows.select("unseen", (known | F.col("p.assigned")).cast("double").alias("label"), *(f"p.{f}" for f in _FEATURES))
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight"))
     rows = materialize(spark, VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows)
-                       .select("id", "label", "features"), "proposals")
-    unseen = F.pmod("id", F.lit(3)) == 0
-    seen = rows.filter(~unseen)
+                       .select("unseen", "label", "weight", "features"), "proposals")
+    seen = rows.filter("not unseen")
     if seen.select("label").distinct().count() < 2:
         return None
-    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(seen)
-    levels = (fitted.transform(rows.filter(unseen)).groupBy(F.floor(vector_to_array("probability")[1] * 50).alias("level"))
-              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("level")).collect())
+    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(seen)
+    levels = (fitted.transform(rows.filter("unseen")).groupBy(F.floor(vector_to_array("probability")[1] * 50).alias("level"))
+              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("level")).collect())
     threshold, right, total = 1.0, 0.0, 0
     for row in levels:
         right, total = right + row["right"], total + row["all"]

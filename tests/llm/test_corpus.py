@@ -134,6 +134,17 @@ def test_cells_of_unlike_vectors_stay_small(spark, monkeypatch):
     assert read[0].value <= 20 * len(found)
 
 
+def test_personal_data_is_learnt_from_all_documents(spark, monkeypatch):
+    # Made-up keys and addresses.
+    rows = [(k, f"password: x{k % 7}y{k % 5}Z{k % 3}w mail a{k % 9}@b.example order{k % 8}items and page{k % 4}of") for k in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    learnt, keep = [], personal_data.materialize
+    monkeypatch.setattr(personal_data, "materialize", lambda *a: learnt.append(keep(*a)) or learnt[-1])
+    assert personal_data.train_personal_data(spark, docs) is not None
+    # Every text has four proposals, and texts that look alike share a row.
+    assert learnt[0].agg({"weight": "sum"}).first()[0] == 4 * len(rows) and learnt[0].count() < 200
+
+
 def test_packing_restores_every_document(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
