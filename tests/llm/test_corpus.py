@@ -145,6 +145,16 @@ def test_personal_data_is_learnt_from_all_documents(spark, monkeypatch):
     assert learnt[0].agg({"weight": "sum"}).first()[0] == 4 * len(rows) and learnt[0].count() < 200
 
 
+def test_redaction_of_a_corpus_learns_from_all_documents(spark, monkeypatch):
+    import corpus_pipeline
+    # Made-up keys.
+    docs = spark.range(30_000).selectExpr("id doc_id", "concat('secret=ab', id % 7, 'Zq', id % 5, 'w then page', id % 4, 'of') text", "'en' lang", "'made up' source", "40L n_chars")
+    learnt, keep = [], personal_data.materialize
+    monkeypatch.setattr(personal_data, "materialize", lambda *a: learnt.append(keep(*a)) or learnt[-1])
+    assert corpus_pipeline.redact_personal_data(spark, docs, "").count() == 30_000
+    assert learnt[0].agg({"weight": "sum"}).first()[0] == 2 * 30_000
+
+
 def test_packing_restores_every_document(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
