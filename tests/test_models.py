@@ -62,6 +62,19 @@ def test_knn_graph_matches_brute_force_with_ties(spark):
                 assert got[(i, rank)][0] == j and abs(got[(i, rank)][1] - d) < 1e-9
 
 
+def test_neighbours_are_equal_in_a_task_and_on_the_grid(spark, monkeypatch):
+    from helioframe.operators import neighbours
+    pts = np.round(np.random.default_rng(8).normal(size=(120, 3)), 1)
+    df = spark.createDataFrame([(k % 2, k, v.tolist()) for k, v in enumerate(pts)], "g long, id long, v array<double>")
+    results, grid = [], neighbours._search_on_grid
+    for points, search in ((120, None), (10, grid)):
+        # Groups that fit in a task need no grid.
+        monkeypatch.setattr(neighbours, "TASK_POINTS", points)
+        monkeypatch.setattr(neighbours, "_search_on_grid", search)
+        results.append({(r.src, r["rank"]): (r.dst, round(r.dist, 9)) for r in knn_graph(df, "g", "id", "v", 5).collect()})
+    assert len(results[0]) == 600 and results[0] == results[1]
+
+
 def test_label_spreading_matches_matrix_iteration(spark):
     edges = [(0, 1), (1, 2), (2, 3), (3, 0), (1, 3)]
     seeds = [(0, "Clear"), (1, None), (2, "Overcast"), (3, None), (4, None)]
