@@ -47,6 +47,23 @@ def test_softmax_fit_reaches_the_penalized_optimum(spark):
     assert all(r.p_2 == 0.0 for r in scored if r.g == 2)
 
 
+def _labelled(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(g), *map(float, x), CLASSES[int((x[0] + rng.normal() > 0) + (x[1] > 1))]) for g, x in zip(rng.integers(0, 3, 600), rng.normal(size=(600, 2)))]
+    return spark.createDataFrame(rows, "g long, a double, b double, label string")
+
+
+def test_groups_are_fitted_in_tasks_as_over_all_partitions(spark, monkeypatch):
+    rows = _labelled(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(logistic, "_fit_spread", None)
+        small = logistic.fit_softmax(rows, ["a", "b"], "label", CLASSES, "g")
+    monkeypatch.setattr(groups, "GROUP_ROWS", 10)
+    large = logistic.fit_softmax(rows, ["a", "b"], "label", CLASSES, "g")
+    assert small.keys() == large.keys() == {"0", "1", "2"}
+    assert all(np.allclose(small[g][0], large[g][0], atol=1e-9) for g in small)
+
+
 def test_knn_graph_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     pts = np.round(rng.normal(size=(150, 4)), 1)
