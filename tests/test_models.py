@@ -64,6 +64,15 @@ def test_groups_are_fitted_in_tasks_as_over_all_partitions(spark, monkeypatch):
     assert all(np.allclose(small[g][0], large[g][0], atol=1e-9) for g in small)
 
 
+def test_swapped_features_are_counted_without_copies_of_the_rows(spark):
+    rows = _labelled(spark).withColumns({"_d_a": -F.col("a"), "_d_b": F.col("b") + 1})
+    state = logistic.fit_softmax(rows, ["a", "b"], "label", CLASSES, "g")
+    found = logistic.count_swapped(rows, state, ["a", "b"], CLASSES, "label", "_d_", "g").groupBy("feature", "g", "true_label", "pred_label").agg(F.sum("n"))
+    for name in ("a", "b"):
+        scored = logistic.predict_proba(rows.withColumn(name, F.col(f"_d_{name}")), state, ["a", "b"], CLASSES, "g")
+        assert {tuple(r) for r in found.filter(F.col("feature") == name).drop("feature").collect()} == {tuple(r) for r in scored.groupBy("g", "label", "pred").count().collect()}
+
+
 def test_knn_graph_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     pts = np.round(rng.normal(size=(150, 4)), 1)
