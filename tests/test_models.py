@@ -12,7 +12,7 @@ from helioframe.operators import groups, logistic
 from helioframe.operators import network as nn
 from helioframe.operators.neighbours import knn_graph
 from helioframe.plans import trees
-from helioframe.plans.classification import spread_labels
+from helioframe.plans.classification import spread_labels, spread_labels_by_group
 from helioframe.streaming import upsert
 
 CLASSES = ["Clear", "Partly Cloudy", "Overcast"]
@@ -73,6 +73,17 @@ def test_swapped_features_are_counted_without_copies_of_the_rows(spark):
         assert {tuple(r) for r in found.filter(F.col("feature") == name).drop("feature").collect()} == {tuple(r) for r in scored.groupBy("g", "label", "pred").count().collect()}
 
 
+def test_labels_spread_in_tasks_as_over_all_partitions(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    edges = [(g * 100 + int(a), g * 100 + int(b)) for g in range(3) for a, b in rng.integers(0, 40, (60, 2)) if a != b]
+    seeds = [(g * 100 + i, g, CLASSES[i % 3] if i % 7 == 0 else None) for g in range(3) for i in range(42)]
+    edges, seeds = spark.createDataFrame(edges, "src long, dst long"), spark.createDataFrame(seeds, "id long, g long, label string")
+    whole = {tuple(r) for r in spread_labels(spark, edges, seeds.drop("g")).collect()}
+    assert {tuple(r) for r in spread_labels_by_group(spark, edges, seeds, "g").collect()} == whole
+    monkeypatch.setattr(groups, "GROUP_ROWS", 10)
+    assert {tuple(r) for r in spread_labels_by_group(spark, edges, seeds, "g").collect()} == whole
+
+
 def test_knn_graph_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     pts = np.round(rng.normal(size=(150, 4)), 1)
