@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from helioframe.operators import groups
 from helioframe.operators import trees as T
+from helioframe.plans.trees import predictions
 
 
 def _plain_tree(x, y, depth=99):
@@ -85,3 +87,11 @@ def test_every_meter_has_its_own_model(spark, monkeypatch):
     monkeypatch.setattr(T, "TASK_SAMPLES", 600)
     dealt = T.predict_by_group(frame, ["a"], "output_power", "random_forest", [1, 2], trees=8).collect()
     assert len(dealt) == len(whole) and np.mean([abs(r["mean"][0] - r.output_power) for r in dealt]) < 0.05
+
+
+def test_meters_too_large_for_a_task_are_fitted_on_any_target(spark, monkeypatch):
+    monkeypatch.setattr(groups, "GROUP_ROWS", 100)
+    rows = [(k, k % 2, "test" if k % 5 == 0 else "train", k % 7.0, k % 7.0 * (1 + k % 2)) for k in range(400)]
+    frame = spark.createDataFrame(rows, "reading_id long, meter_id long, split string, a double, output double")
+    found = predictions(frame, ["a"], "output", "gradient_boosting", [42], stages=5, rate=1.0).collect()
+    assert len(found) == 80 and all(abs(r.y_pred - r.output) < 0.01 for r in found)
