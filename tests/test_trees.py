@@ -95,3 +95,15 @@ def test_meters_too_large_for_a_task_are_fitted_on_any_target(spark, monkeypatch
     frame = spark.createDataFrame(rows, "reading_id long, meter_id long, split string, a double, output double")
     found = predictions(frame, ["a"], "output", "gradient_boosting", [42], stages=5, rate=1.0).collect()
     assert len(found) == 80 and all(abs(r.y_pred - r.output) < 0.01 for r in found)
+
+
+def test_cuts_are_the_same_from_a_table_of_sums_and_from_sorted_samples():
+    rng = np.random.default_rng(4)
+    values, y = rng.integers(0, 40, (300, 1)).astype(float), rng.normal(size=(300, 2))
+    node, weight = rng.integers(0, 3, 300), rng.integers(1, 4, 300).astype(float)
+    amounts = [weight, *(weight * column for column in y.T)]
+    totals = [np.bincount(node, a, 3) for a in amounts]
+    place = values[:, 0].astype(int)
+    # So many possible values make a table too large.
+    found = [T._Cuts(values, 1)._gains(node, place, many, amounts, totals) for many in (40, 4000)]
+    assert len(found[0][0]) > 100 and all(np.allclose(a, b) for a, b in zip(*found))
