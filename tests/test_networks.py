@@ -97,3 +97,16 @@ def test_training_history_ends_ten_epochs_after_its_best(spark, mid_dir, tmp_pat
         best = losses.index(min(losses)) + 1
         assert [r.epoch for r in epochs] == [*range(1, len(epochs) + 1)] and len(epochs) == min(100, best + 10)
         assert [r.epoch for r in epochs if r.is_best] == [best] and min(losses) < epochs[0].constant_loss
+
+
+def test_recurrent_gradients_match_finite_differences_and_keep_single_precision():
+    rng = np.random.default_rng(1)
+    spec = nn.GruSpec(steps=4, features=3, hidden=5)
+    x, y = rng.normal(size=(7, 12)), rng.normal(size=(7, 1))
+    flat = np.concatenate([p.ravel() + rng.normal(size=p.size) * 0.1 for p in spec.init(1, "a")])
+    slope = nn._gradient(spec, flat, x, y, (), None)
+    steps = np.eye(len(flat)) * 1e-6
+    expected = [(nn._loss(spec, flat + s, x, y) - nn._loss(spec, flat - s, x, y)) / 2e-6 for s in steps]
+    assert np.allclose(slope, expected, atol=1e-6)
+    single = nn._gradient(spec, flat, x.astype("f4"), y.astype("f4"), (), None)
+    assert single.dtype == np.float32 and np.allclose(single, slope, atol=1e-3)
