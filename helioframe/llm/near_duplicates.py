@@ -120,7 +120,9 @@ def _neighbours(reach: int, percent: int):
     return run
 
 
-_SKETCH_PARTS = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+# Members of a family differ in few shingles, so it takes longer sketches to tell those just short of alike.
+FAMILY_BITS = 2 * SKETCH_BITS
+_SKETCH_PARTS = [f"sketch_{k}" for k in range(FAMILY_BITS // 64)]
 
 
 def _rarest_shingles(words: int, percent: int, counts):
@@ -128,7 +130,8 @@ def _rarest_shingles(words: int, percent: int, counts):
 
     A pair has at least 2p / (1 + p) of the smaller set in common and p of the larger one, so
     one common shingle is among the rarest of either: those marked ``few`` if the document is the
-    smaller one, all that are returned if it is the larger one.
+    smaller one, all that are returned if it is the larger one. ``rest`` counts the shingles
+    from this one on, in an order that all documents share.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n = counts.value
@@ -142,11 +145,11 @@ def _rarest_shingles(words: int, percent: int, counts):
                 place, size = np.arange(len(values)) - offsets[doc], sizes[doc]
                 first = place <= size + -percent * size // 100
                 few = place <= size + -2 * percent * size // (100 + percent)
-                own = doc[first]
+                own, sketches = doc[first], parities(values.view("u8"), offsets, FAMILY_BITS).view("i8")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[order[first]]), pa.array(few[first]), *(part.column(c).take(pa.array(own)) for c in ("doc_id", "component", "n_shingles")),
-                     *(pa.array(bits[own]) for bits in _sketches(part.column("sketch")).view("i8").T)],
-                    ["shingle", "few", "doc_id", "component", "n_shingles", *_SKETCH_PARTS])
+                    [pa.array(values[order[first]]), pa.array(few[first]), pa.array((size - place)[first]), *(part.column(c).take(pa.array(own)) for c in ("doc_id", "component", "n_shingles")),
+                     *(pa.array(bits[own]) for bits in sketches.T)],
+                    ["shingle", "few", "rest", "doc_id", "component", "n_shingles", *_SKETCH_PARTS])
     return run
 
 
@@ -156,7 +159,7 @@ def _crowded_pairs(spark: SparkSession, docs: DataFrame, crowded: DataFrame, wor
     counts = materialize(spark, count_keys(texts.select("text"), lambda part: shingle_sets(part.column("text"), words)[0]), "shingle-counts")
     known = common_keys(counts, KNOWN_SHINGLES, 2).sort_by("key")
     known = spark.sparkContext.broadcast([np.asarray(known[c]) for c in ("key", "n")])
-    rare = texts.mapInArrow(_rarest_shingles(words, percent, known), "shingle long, few boolean, doc_id long, component long, n_shingles long, "
+    rare = texts.mapInArrow(_rarest_shingles(words, percent, known), "shingle long, few boolean, rest long, doc_id long, component long, n_shingles long, "
                              + ", ".join(f"{c} long" for c in _SKETCH_PARTS))
     rare = materialize(spark, rare, "rarest-shingles")
     # A shingle links nothing if one group has it to itself; in families of copies most are like that.
@@ -166,9 +169,12 @@ def _crowded_pairs(spark: SparkSession, docs: DataFrame, crowded: DataFrame, wor
     size, other = F.col("s.n_shingles"), F.col("l.n_shingles")
     bits = sum(F.bit_count(F.col(f"s.{c}").bitwiseXOR(F.col(f"l.{c}"))) for c in _SKETCH_PARTS)
     total, apart = size + other, F.greatest(bits.cast("long"), other - size)
-    # The sketches rule pairs out within the join, as _may_be_alike does, so that few leave it.
+    # The sketches rule pairs out within the join, as _may_be_alike does, so that few leave it. At the first shingle
+    # that two documents share, the rest of either still holds all they have in common; at later ones it need not.
+    rest = F.least("s.rest", "l.rest")
     pairs = small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component"))
-                       & (size <= other) & (100 * (total - apart) >= percent * (total + apart)))
+                       & (size <= other) & (100 * (total - apart) >= percent * (total + apart))
+                       & ((100 + percent) * rest >= percent * total))
     return pairs.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
 
 

@@ -40,11 +40,11 @@ def signatures(values: np.ndarray, offsets: np.ndarray, hashes: int) -> np.ndarr
     return out
 
 
-def parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """SKETCH_BITS bits for every set: whether an odd number of its values falls on each.
+def parities(values: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """``bits`` bits for every set: whether an odd number of its values falls on each.
 
     Two sketches differ in no more bits than their sets differ in values.
     """
     rows = len(offsets) - 1
-    place = np.repeat(np.arange(rows), np.diff(offsets)) * SKETCH_BITS + (values % np.uint64(SKETCH_BITS)).astype("i8")
-    return np.packbits(np.bincount(place, minlength=rows * SKETCH_BITS).reshape(rows, SKETCH_BITS) & 1, axis=1)
+    place = np.repeat(np.arange(rows), np.diff(offsets)) * bits + (values % np.uint64(bits)).astype("i8")
+    return np.packbits(np.bincount(place, minlength=rows * bits).reshape(rows, bits) & 1, axis=1)

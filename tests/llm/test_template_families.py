@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from helioframe.llm import near_duplicates
+from helioframe.llm.shingles import parities
 
 
 def _pages(many: int, seed: int) -> list[str]:
@@ -54,3 +55,14 @@ def test_no_link_is_lost_in_a_crowded_region(spark, family, monkeypatch, passes)
     assert [found[k] for k in range(len(group))] == group
     # The family holds many links, but is far from being one group.
     assert links >= 300 and len(set(group)) > 3000
+
+
+@pytest.mark.parametrize("own, alike", [(86, False), (45, True)])
+def test_sketches_of_families_rule_out_sets_just_short_of_alike(own, alike):
+    rng, may = np.random.default_rng(9), []
+    for _ in range(50):
+        values = rng.integers(0, 1 << 63, 450 + own, dtype="u8")
+        both = np.concatenate([values[:450], values[own:]])
+        sketch = parities(both, np.array([0, 450, 900]), near_duplicates.FAMILY_BITS).view("u8")
+        may.append(near_duplicates._may_be_alike(np.array([450]), np.array([450]), sketch[:1], sketch[1:], 80)[0])
+    assert sum(may) == 50 if alike else sum(may) < 5
