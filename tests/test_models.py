@@ -64,6 +64,24 @@ def test_groups_are_fitted_in_tasks_as_over_all_partitions(spark, monkeypatch):
     assert all(np.allclose(small[g][0], large[g][0], atol=1e-9) for g in small)
 
 
+def test_softmax_fit_ends_where_full_steps_overshoot(spark, monkeypatch):
+    rng = np.random.default_rng(384)
+    n, d = rng.integers(20, 400), rng.integers(1, 9)
+    x = rng.normal(size=(n, d)) * np.exp(rng.normal(size=d) * 1.5)
+    v = x @ rng.normal(size=d)
+    y, weight = np.digitize(v / v.std(), [-0.4, 0.5]), np.exp(rng.normal(size=n) * 2)
+    names = [f"f{i}" for i in range(d)]
+    rows = spark.createDataFrame([(1, CLASSES[k], float(w), *map(float, own)) for k, w, own in zip(y, weight, x)], ["g", "label", "w", *names])
+    found = []
+    for limit in (1_000, 10):
+        monkeypatch.setattr(groups, "GROUP_ROWS", limit)
+        found.append(logistic.fit_softmax(rows, names, "label", CLASSES, "g", "w", l2=0.01)["1"][0])
+    scores = x @ found[0][:3 * d].reshape(3, d).T + found[0][3 * d:]
+    p = np.exp(scores - scores.max(1, keepdims=True))
+    slope = ((p / p.sum(1, keepdims=True) - np.eye(3)[y]) * weight[:, None]).T @ x + 0.01 * found[0][:3 * d].reshape(3, d)
+    assert np.abs(slope).max() < 1e-6 and np.allclose(*found, atol=1e-6)
+
+
 def test_swapped_features_are_counted_without_copies_of_the_rows(spark):
     rows = _labelled(spark).withColumns({"_d_a": -F.col("a"), "_d_b": F.col("b") + 1})
     state = logistic.fit_softmax(rows, ["a", "b"], "label", CLASSES, "g")
