@@ -55,6 +55,13 @@ def test_weights_stay_in_a_table(waves, monkeypatch):
     assert weights.table.columns == ["g", "weights"] and np.allclose(found.out, expected)
 
 
+def test_scoring_sends_no_table_to_all_tasks(waves):
+    spec = nn.NetSpec([2, 4, 1])
+    weights, _ = nn.train(waves, spec, "g", max_epochs=1)
+    for preds in (nn.predict(waves, spec, weights, "g"), nn.predict_each(waves, spec, weights, "g")):
+        assert "broadcast" not in preds._jdf.queryExecution().toString().lower()
+
+
 def test_a_row_meets_all_networks_of_its_group(waves):
     spec = nn.NetSpec([2, 4, 1])
     cells = waves.withColumn("cell", F.explode(F.array(F.concat("g", F.lit(":a")), F.concat("g", F.lit(":b")))))
