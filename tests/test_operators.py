@@ -164,6 +164,15 @@ def test_labeled_subset_is_exact_and_partition_free(spark):
     assert other != la
 
 
+def test_few_shot_samples_of_all_sizes_come_from_one_ranking(spark):
+    df = _series(spark, [1.0] * 30).unionByName(_series(spark, [1.0] * 12, meter=2, ids=range(31, 43)))
+    found = splits.few_shot_samples(df, [5, 20], 3)
+    for k in (5, 20):
+        own = splits.few_shot_sample(df, k, 3)[0]
+        assert {tuple(r) for r in found.filter(F.col("k") == k).select(own.columns).collect()} == {tuple(r) for r in own.collect()}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("row_number") == 1
+
+
 def test_few_shot_sample_exact_and_short_meters(spark):
     df = _series(spark, [1.0] * 30).unionByName(_series(spark, [2.0] * 5, meter=2, ids=list(range(100, 105))))
     sample, short = splits.few_shot_sample(df, 10, 3)
