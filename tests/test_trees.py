@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helioframe.operators import groups
 from helioframe.operators import trees as T
@@ -107,3 +108,25 @@ def test_cuts_are_the_same_from_a_table_of_sums_and_from_sorted_samples():
     # So many possible values make a table too large.
     found = [T._Cuts(values, 1)._gains(node, place, many, amounts, totals) for many in (40, 4000)]
     assert len(found[0][0]) > 100 and all(np.allclose(a, b) for a, b in zip(*found))
+
+
+def test_cuts_are_the_same_for_all_inputs_at_once_and_for_one_at_a_time(monkeypatch):
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.integers(0, 9, 400), rng.normal(size=400).round(1), rng.integers(0, 2, 400), np.ones(400)]).astype(float)
+    node, weight, y = rng.integers(0, 3, 400), rng.integers(1, 4, 400).astype(float), rng.normal(size=(400, 2))
+    for leaf in (1, 30):
+        cuts, asked = T._Cuts(x, leaf), []
+        monkeypatch.setattr(T._Cuts, "_gains", lambda *a, own=T._Cuts._gains: asked.append(1) or own(*a))
+        at_once = cuts.best(np.arange(400), node, weight, y, np.ones((3, 4), bool))
+        assert not asked
+        cuts._first = cuts._first * 1000  # A table of so many values would be too large.
+        single = cuts.best(np.arange(400), node, weight, y, np.ones((3, 4), bool))
+        assert asked and len(single[0]) == 3 and all(np.array_equal(a, b) for a, b in zip(at_once, single))
+        monkeypatch.undo()
+
+
+def test_fits_keep_their_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 40 as g", "id")
+    fitted = groups.fitted_by(rows, "g").applyInPandas(lambda pdf: pdf.head(1), "g long, id long")
+    used = fitted.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert used > 15 and fitted.count() == 40
