@@ -164,6 +164,13 @@ def test_labeled_subset_is_exact_and_partition_free(spark):
     assert other != la
 
 
+def test_rows_are_not_sent_to_all_tasks_to_be_placed(spark):
+    df = _series(spark, [1.0] * 30)
+    for placed in (series_positions(df), splits.few_shot_samples(df, [5], 3)):
+        joins = placed._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [meter_id" in joins and "BuildLeft" not in joins
+
+
 def test_few_shot_samples_of_all_sizes_come_from_one_ranking(spark):
     df = _series(spark, [1.0] * 30).unionByName(_series(spark, [1.0] * 12, meter=2, ids=range(31, 43)))
     found = splits.few_shot_samples(df, [5, 20], 3)
